@@ -261,3 +261,174 @@ def name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flag_cols = [F.coalesce(F.col(f"in_{s}"), F.lit(False)).alias(f"in_{s}") for s in sources]
     out = joined.select("line_no", "country", *flag_cols)
     return out.withColumn("matched", sum(F.col(f"in_{s}").cast("int") for s in sources).cast("int"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the input tables registered as views)
+# used by the tests to check the jobs above row for row.
+# --------------------------------------------------------------------------
+
+GDP_LONG_SQL = """
+SELECT country, CAST(substr(name, 2) AS INTEGER) AS year, gdp
+FROM (SELECT DISTINCT * FROM gdp_wide)
+     UNPIVOT INCLUDE NULLS (gdp FOR name IN (COLUMNS(* EXCLUDE (country))))
+"""
+
+POPULATION_LONG_SQL = """
+SELECT country, CAST(substr(name, 2) AS INTEGER) AS year, population
+FROM (SELECT DISTINCT * FROM population_wide)
+     UNPIVOT INCLUDE NULLS (population FOR name IN (COLUMNS(* EXCLUDE (country))))
+"""
+
+# Unpivoted tables that keep repeated rows.
+GDP_LONG_ALL_SQL = GDP_LONG_SQL.replace("SELECT DISTINCT * FROM gdp_wide", "SELECT * FROM gdp_wide")
+POPULATION_LONG_ALL_SQL = POPULATION_LONG_SQL.replace("SELECT DISTINCT * FROM population_wide",
+                                                      "SELECT * FROM population_wide")
+
+EMISSION_VALUES_SQL_CTE = """
+emission_values AS (
+    SELECT country, year, sum(annual_co2_emissions) AS value
+    FROM (SELECT DISTINCT * FROM co2_emissions) GROUP BY ALL
+    HAVING sum(annual_co2_emissions) IS NOT NULL)
+"""
+
+YEARLY_INDICATORS_SQL = f"""
+WITH g AS ({GDP_LONG_SQL}), p AS ({POPULATION_LONG_SQL}),
+gp AS (SELECT g.country, g.year, g.gdp, p.population
+       FROM g LEFT JOIN p ON p.country = g.country AND p.year = g.year),
+base AS (SELECT c.country, c.year, c.annual_co2_emissions, gp.gdp, gp.population
+         FROM (SELECT DISTINCT * FROM co2_emissions) c
+         LEFT JOIN gp ON gp.country = c.country AND gp.year = c.year),
+enriched AS (SELECT b.*, geo.latitude, geo.longitude, a.area_sq_mi AS area
+             FROM base b
+             LEFT JOIN (SELECT DISTINCT * FROM coordinates) geo ON geo.country = b.country
+             LEFT JOIN (SELECT DISTINCT * FROM land_area) a ON a.country = b.country)
+SELECT country, year, annual_co2_emissions,
+       coalesce(gdp, min(gdp) OVER (PARTITION BY country)) AS gdp,
+       coalesce(population, min(population) OVER (PARTITION BY country)) AS population,
+       latitude, longitude, area
+FROM enriched
+"""
+
+GDP_FILL_MIN_SQL = f"""
+WITH g AS ({GDP_LONG_SQL})
+SELECT country, year, coalesce(gdp, min(gdp) OVER (PARTITION BY country)) AS gdp,
+       (gdp IS NULL AND min(gdp) OVER (PARTITION BY country) IS NOT NULL) AS filled
+FROM g
+"""
+
+CO2_KEY_CONFLICTS_SQL = """
+SELECT country, year, count(*) AS rows,
+       count(DISTINCT annual_co2_emissions)
+         + max(CASE WHEN annual_co2_emissions IS NULL THEN 1 ELSE 0 END) AS "values",
+       count(DISTINCT annual_co2_emissions)
+         + max(CASE WHEN annual_co2_emissions IS NULL THEN 1 ELSE 0 END) > 1 AS conflicting,
+       min(annual_co2_emissions) AS min_value, max(annual_co2_emissions) AS max_value
+FROM co2_emissions GROUP BY country, year HAVING count(*) >= 2
+"""
+
+CO2_CUMULATIVE_SQL = """
+WITH v AS (SELECT country, year, sum(annual_co2_emissions) AS value
+           FROM (SELECT DISTINCT * FROM co2_emissions) GROUP BY ALL)
+SELECT country, year, value,
+       sum(value) OVER (PARTITION BY country ORDER BY year
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+FROM v
+"""
+
+EMISSIONS_RANK_BY_YEAR_SQL = f"""
+WITH {EMISSION_VALUES_SQL_CTE}
+SELECT country, year, value,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY value DESC) AS INTEGER) AS rank,
+       value / nullif(sum(value) OVER (PARTITION BY year), 0) AS share
+FROM emission_values
+"""
+
+TOP_EMITTERS_SHARE_SQL = f"""
+WITH {EMISSION_VALUES_SQL_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY value DESC, country) AS rn
+           FROM emission_values)
+SELECT year, count(*) AS countries, sum(value) AS total,
+       sum(value) FILTER (WHERE rn <= 10) AS top10,
+       sum(value) FILTER (WHERE rn <= 10) / nullif(sum(value), 0) AS share
+FROM ranked GROUP BY year
+"""
+
+EMISSIONS_PER_CAPITA_SQL = f"""
+WITH p AS ({POPULATION_LONG_SQL})
+SELECT c.country, c.year, c.annual_co2_emissions, p.population,
+       c.annual_co2_emissions / p.population AS per_capita
+FROM (SELECT DISTINCT * FROM co2_emissions) c
+JOIN p ON p.country = c.country AND p.year = c.year
+WHERE c.annual_co2_emissions IS NOT NULL AND p.population > 0
+"""
+
+POPULATION_DENSITY_SQL = f"""
+WITH p AS ({POPULATION_LONG_SQL})
+SELECT p.country, p.year, p.population, a.area_sq_mi AS area, p.population / a.area_sq_mi AS density
+FROM p JOIN land_area a ON a.country = p.country
+WHERE p.population IS NOT NULL AND a.area_sq_mi > 0
+"""
+
+GDP_GROWTH_SQL = f"""
+WITH g AS ({GDP_LONG_SQL}),
+single AS (SELECT country FROM (SELECT DISTINCT * FROM gdp_wide) GROUP BY country HAVING count(*) = 1),
+s AS (SELECT * FROM g WHERE country IN (SELECT country FROM single))
+SELECT cur.country, cur.year, cur.gdp,
+       CASE WHEN prev.gdp <> 0 THEN cur.gdp / prev.gdp - 1 END AS growth
+FROM s cur JOIN s prev ON prev.country = cur.country AND prev.year = cur.year - 1
+"""
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH u AS (
+    SELECT country, 'gdp' AS source, year, gdp AS value FROM ({GDP_LONG_ALL_SQL})
+    UNION ALL
+    SELECT country, 'population', year, population FROM ({POPULATION_LONG_ALL_SQL})
+    UNION ALL
+    SELECT country, 'co2', year, annual_co2_emissions FROM co2_emissions)
+SELECT country, source,
+       count(DISTINCT year) FILTER (WHERE value IS NOT NULL) AS years,
+       CAST(min(year) FILTER (WHERE value IS NOT NULL) AS INTEGER) AS first_year,
+       CAST(max(year) FILTER (WHERE value IS NOT NULL) AS INTEGER) AS last_year
+FROM u GROUP BY country, source
+"""
+
+COGROUP_EMISSIONS_POPULATION_SQL = f"""
+WITH p AS ({POPULATION_LONG_ALL_SQL}),
+c AS (SELECT country, year, list(annual_co2_emissions) AS co2
+      FROM co2_emissions WHERE country IS NOT NULL GROUP BY ALL),
+pp AS (SELECT country, year, list(population) AS population
+       FROM p WHERE country IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c.country, pp.country) AS country, coalesce(c.year, pp.year) AS year,
+       coalesce(c.co2, []) AS co2, coalesce(pp.population, []) AS population
+FROM c FULL JOIN pp ON c.country = pp.country AND c.year = pp.year
+"""
+
+FIRST_MATCH_ENRICH_SQL = f"""
+WITH g AS ({GDP_LONG_ALL_SQL}),
+f AS (SELECT country, year, max(gdp) AS gdp FROM g GROUP BY ALL)
+SELECT c.country, c.year, c.annual_co2_emissions, f.gdp, f.year IS NOT NULL AS matched
+FROM co2_emissions c LEFT JOIN f ON f.country = c.country AND f.year = c.year
+"""
+
+SORTED_INDICATORS_SQL = f"""
+WITH g AS ({GDP_LONG_SQL}), p AS ({POPULATION_LONG_SQL})
+SELECT coalesce(g.country, p.country) AS country, coalesce(g.year, p.year) AS year,
+       g.gdp, p.population
+FROM g FULL JOIN p ON g.country = p.country AND g.year = p.year
+ORDER BY country, year
+"""
+
+NAME_MATCH_REPORT_SQL = """
+WITH flags AS (
+    SELECT m.line_no, m.country,
+           EXISTS (SELECT 1 FROM gdp_wide t WHERE t.country = m.country) AS in_gdp,
+           EXISTS (SELECT 1 FROM population_wide t WHERE t.country = m.country) AS in_population,
+           EXISTS (SELECT 1 FROM co2_emissions t WHERE t.country = m.country) AS in_co2,
+           EXISTS (SELECT 1 FROM coordinates t WHERE t.country = m.country) AS in_coordinates,
+           EXISTS (SELECT 1 FROM land_area t WHERE t.country = m.country) AS in_area
+    FROM territory_manifest m)
+SELECT *, CAST(in_gdp AS INTEGER) + CAST(in_population AS INTEGER) + CAST(in_co2 AS INTEGER)
+          + CAST(in_coordinates AS INTEGER) + CAST(in_area AS INTEGER) AS matched
+FROM flags
+"""

@@ -220,3 +220,130 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_if(F.col("monthly").isNull()).alias("null_monthly"))
             .select("country", "first_month", "last_month", "months",
                     (F.col("_span") - F.col("months")).alias("missing"), "null_monthly"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the input tables registered as views)
+# used by the tests to check the jobs above row for row.
+# --------------------------------------------------------------------------
+
+# Common table expressions: numbered manifest, first row per name, and the
+# current series of every manifest territory.
+CURRENT_SERIES_SQL_CTE = r"""
+manifest_ids AS (
+    SELECT *, CAST(rank() OVER (ORDER BY line_no) AS INTEGER) AS country_id
+    FROM territory_manifest),
+manifest_first AS (
+    SELECT country, line_no, country_id, region, baseline FROM (
+        SELECT *, row_number() OVER (PARTITION BY country ORDER BY line_no) AS rn FROM manifest_ids)
+    WHERE rn = 1),
+valid_series AS (
+    SELECT *, regexp_replace(file_name, '\.csv$', '') AS territory
+    FROM anomaly_series WHERE year IS NOT NULL AND month BETWEEN 1 AND 12),
+ranked_series AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY territory, year, month
+        ORDER BY loaded_at DESC, monthly DESC NULLS LAST, annual DESC NULLS LAST,
+                 five_year DESC NULLS LAST, ten_year DESC NULLS LAST, twenty_year DESC NULLS LAST) AS rn
+    FROM valid_series),
+current_series AS (
+    SELECT m.country, m.country_id, m.baseline, m.region, r.year, r.month, r.monthly, r.annual,
+           r.five_year, r.ten_year, r.twenty_year, r.loaded_at
+    FROM ranked_series r JOIN manifest_first m ON r.territory = m.country
+    WHERE r.rn = 1),
+absolute_series AS (
+    SELECT country, country_id, region, baseline, make_date(year, month, 1) AS time, year, month,
+           monthly + baseline AS monthly, annual + baseline AS annual,
+           five_year + baseline AS five_year, ten_year + baseline AS ten_year,
+           twenty_year + baseline AS twenty_year
+    FROM current_series)
+"""
+
+MANIFEST_ORDINALS_SQL = """
+SELECT CAST(rank() OVER (ORDER BY line_no) AS INTEGER) AS country_id, line_no, country, region, baseline
+FROM territory_manifest
+"""
+
+SERIES_QUARANTINE_SQL = """
+SELECT *, CASE WHEN year IS NULL THEN 'null_year' ELSE 'bad_month' END AS reason
+FROM anomaly_series
+WHERE year IS NULL OR month NOT BETWEEN 1 AND 12
+"""
+
+SERIES_INGEST_SQL = f"""
+WITH {CURRENT_SERIES_SQL_CTE},
+deliveries AS (
+    SELECT territory, year, month, count(DISTINCT loaded_at) AS deliveries
+    FROM valid_series GROUP BY ALL)
+SELECT c.country, c.country_id, c.year, c.month, c.monthly, c.annual, c.five_year, c.ten_year,
+       c.twenty_year, c.loaded_at, d.deliveries
+FROM current_series c JOIN deliveries d
+  ON d.territory = c.country AND d.year = c.year AND d.month = c.month
+"""
+
+ABSOLUTE_TEMPERATURES_SQL = f"""
+WITH {CURRENT_SERIES_SQL_CTE}
+SELECT country, time, year, month, monthly, annual, five_year, ten_year, twenty_year
+FROM absolute_series
+"""
+
+LOAD_AUDIT_SQL = """
+WITH flagged AS (
+    SELECT *, (year IS NOT NULL AND month BETWEEN 1 AND 12) AS ok FROM anomaly_series),
+distinct_rows AS (
+    SELECT file_name, loaded_at, count(*) AS n FROM (SELECT DISTINCT * FROM anomaly_series)
+    GROUP BY ALL)
+SELECT f.file_name, f.loaded_at, count(*) AS rows,
+       count(*) FILTER (WHERE NOT coalesce(ok, false)) AS bad_rows,
+       count(*) - any_value(d.n) AS repeated_rows,
+       CAST(min(year * 100 + month) FILTER (WHERE ok) AS INTEGER) AS first_month,
+       CAST(max(year * 100 + month) FILTER (WHERE ok) AS INTEGER) AS last_month,
+       count(*) FILTER (WHERE ok AND monthly IS NULL) AS null_monthly
+FROM flagged f JOIN distinct_rows d ON d.file_name = f.file_name AND d.loaded_at = f.loaded_at
+GROUP BY f.file_name, f.loaded_at
+"""
+
+REVISION_DIFF_SQL = """
+WITH versions AS (
+    SELECT file_name, year, month, loaded_at, max(monthly) AS monthly
+    FROM anomaly_series WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+    GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name, year, month ORDER BY loaded_at DESC) AS rk,
+           count(*) OVER (PARTITION BY file_name, year, month) AS versions
+    FROM versions)
+SELECT cur.file_name, cur.year, cur.month, cur.versions,
+       prev.loaded_at AS previous_loaded_at, cur.loaded_at AS current_loaded_at,
+       prev.monthly AS previous_monthly, cur.monthly AS current_monthly,
+       cur.monthly - prev.monthly AS change
+FROM ranked cur JOIN ranked prev
+  ON prev.file_name = cur.file_name AND prev.year = cur.year AND prev.month = cur.month AND prev.rk = 2
+WHERE cur.rk = 1
+"""
+
+ORPHAN_SERIES_FILES_SQL = """
+SELECT file_name, count(*) AS rows, count(DISTINCT loaded_at) AS deliveries
+FROM anomaly_series
+WHERE regexp_replace(file_name, '\\.csv$', '') NOT IN (SELECT country FROM territory_manifest)
+GROUP BY file_name
+"""
+
+MANIFEST_WITHOUT_SERIES_SQL = """
+WITH ids AS (
+    SELECT CAST(rank() OVER (ORDER BY line_no) AS INTEGER) AS country_id, line_no, country
+    FROM territory_manifest)
+SELECT * FROM ids WHERE country NOT IN (
+    SELECT regexp_replace(file_name, '\\.csv$', '') FROM anomaly_series
+    WHERE year IS NOT NULL AND month BETWEEN 1 AND 12)
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH {CURRENT_SERIES_SQL_CTE}
+SELECT country,
+       CAST(min(year * 100 + month) AS INTEGER) AS first_month,
+       CAST(max(year * 100 + month) AS INTEGER) AS last_month,
+       count(*) AS months,
+       max(year * 12 + month) - min(year * 12 + month) + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE monthly IS NULL) AS null_monthly
+FROM current_series GROUP BY country
+"""
