@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from panelcast.functions.columns import (EARTH_SURFACE, TERRITORY_COUNT, TRAIN_END, VALIDATION_END,
                                          WORLD_POPULATION, scale_fixed_range, sphere_xyz, time_split)
 from panelcast.operators.timeseries import supervised_frame
-from panelcast.plans.indicators import yearly_indicators_of
-from panelcast.plans.series import absolute_from_current, current_series
+from panelcast.operators.metrics import regression_metrics
+from panelcast.plans.indicators import YEARLY_INDICATORS_SQL, yearly_indicators_of
+from panelcast.plans.series import CURRENT_SERIES_SQL_CTE, absolute_from_current, current_series
 from panelcast.session import fresh_work_dir, join_path
 from panelcast.sources.tables import ClimateTables
 
@@ -211,6 +212,13 @@ def feature_summary_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("value").alias("min"), F.max("value").alias("max"))
 
 
+def persistence_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of forecasting next month as this month, per split: the floor a model must beat."""
+    samples = one_step_dataset(spark, data_dir)
+    scored = samples.withColumn("prediction", F.col("features")[0][7])
+    return regression_metrics(scored, by=["split"])
+
+
 def scaled_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs outside the fixed scaling range, per split."""
     features = model_features(spark, data_dir)
@@ -219,3 +227,114 @@ def scaled_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(_outside_unit("annual")).alias("annual_out"),
         F.count_if(_outside_unit("monthly")).alias("monthly_out"),
         F.count_if(F.col("country_id") > 1).alias("country_id_over"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the input tables registered as views)
+# used by the tests to check the jobs above row for row.
+# --------------------------------------------------------------------------
+
+PANEL_SQL_CTE = f"""
+{CURRENT_SERIES_SQL_CTE},
+indicators AS ({YEARLY_INDICATORS_SQL}),
+panel AS (
+    SELECT a.time, a.year, a.month, a.country, a.country_id, i.latitude, i.longitude, i.population,
+           i.area, i.gdp, i.annual_co2_emissions, a.monthly, a.annual, a.five_year, a.ten_year,
+           CASE WHEN a.year <= 2000 THEN 'train' WHEN a.year <= 2016 THEN 'validation' ELSE 'test' END AS split
+    FROM absolute_series a LEFT JOIN indicators i ON i.country = a.country AND i.year = a.year),
+features AS (
+    SELECT split, country, time, country_id / 234 AS country_id, population / 7900000000 AS population,
+           area / 196939900 AS area,
+           (cos(latitude) * cos(longitude) + 1) / 2 AS x,
+           (cos(latitude) * sin(longitude) + 1) / 2 AS y,
+           (sin(latitude) + 1) / 2 AS z,
+           (annual + 30) / 70 AS annual, (monthly + 30) / 70 AS monthly
+    FROM panel
+    WHERE population IS NOT NULL AND area IS NOT NULL AND latitude IS NOT NULL
+      AND longitude IS NOT NULL AND annual IS NOT NULL AND monthly IS NOT NULL),
+samples AS (
+    SELECT split, country, time, features, label FROM (
+        SELECT split, country, time, monthly AS label,
+               lag([[country_id, population, area, x, y, z, annual, monthly]]) OVER (
+                   PARTITION BY split, country
+                   ORDER BY time, country_id, population, area, x, y, z, annual, monthly) AS features
+        FROM features)
+    WHERE features IS NOT NULL)
+"""
+
+MONTHLY_PANEL_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM panel"
+
+MODEL_FEATURES_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM features"
+
+ONE_STEP_DATASET_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM samples"
+
+PANEL_SPLIT_WRITE_SQL = f"""
+WITH {PANEL_SQL_CTE}
+SELECT split, count(*) AS rows, count(DISTINCT country) AS territories,
+       min(year) AS first_year, max(year) AS last_year
+FROM panel GROUP BY split
+"""
+
+SPLIT_SHAPES_SQL = f"""
+WITH {PANEL_SQL_CTE}
+SELECT split, count(*) AS samples, 1 AS steps, 8 AS width, count(DISTINCT country) AS territories
+FROM samples GROUP BY split
+"""
+
+LAG_LEAD_FRAME_SQL = f"""
+WITH {CURRENT_SERIES_SQL_CTE},
+f AS (SELECT country, time, lag(monthly, 2) OVER w AS monthly_lag2, lag(monthly, 1) OVER w AS monthly_lag1,
+             monthly, lead(monthly, 1) OVER w AS monthly_lead1
+      FROM absolute_series WINDOW w AS (PARTITION BY country ORDER BY year, month))
+SELECT * FROM f
+WHERE monthly_lag2 IS NOT NULL AND monthly_lag1 IS NOT NULL AND monthly IS NOT NULL
+  AND monthly_lead1 IS NOT NULL
+"""
+
+SPHERE_COORDINATES_SQL = """
+SELECT country, latitude, longitude,
+       (cos(radians(latitude)) * cos(radians(longitude)) + 1) / 2 AS x,
+       (cos(radians(latitude)) * sin(radians(longitude)) + 1) / 2 AS y,
+       (sin(radians(latitude)) + 1) / 2 AS z
+FROM coordinates WHERE country IS NOT NULL
+"""
+
+PANEL_COMPLETENESS_SQL = f"""
+WITH {PANEL_SQL_CTE}
+SELECT country, split, count(*) AS rows,
+       count(*) FILTER (WHERE population IS NOT NULL AND area IS NOT NULL AND latitude IS NOT NULL
+                        AND longitude IS NOT NULL AND annual IS NOT NULL AND monthly IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE population IS NULL) AS no_indicators,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS no_location,
+       count(*) FILTER (WHERE area IS NULL) AS no_area,
+       count(*) FILTER (WHERE annual IS NULL OR monthly IS NULL) AS no_temperature
+FROM panel GROUP BY country, split
+"""
+
+FEATURE_SUMMARY_BY_SPLIT_SQL = f"""
+WITH {PANEL_SQL_CTE},
+long AS (UNPIVOT (SELECT split, country_id, population, area, x, y, z, annual, monthly FROM features)
+         ON country_id, population, area, x, y, z, annual, monthly INTO NAME feature VALUE value)
+SELECT split, feature, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min, max(value) AS max
+FROM long GROUP BY split, feature
+"""
+
+SCALED_RANGE_VIOLATIONS_SQL = f"""
+WITH {PANEL_SQL_CTE}
+SELECT split, count(*) AS rows,
+       count(*) FILTER (WHERE annual < 0 OR annual > 1) AS annual_out,
+       count(*) FILTER (WHERE monthly < 0 OR monthly > 1) AS monthly_out,
+       count(*) FILTER (WHERE country_id > 1) AS country_id_over
+FROM features GROUP BY split
+"""
+
+PERSISTENCE_METRICS_SQL = f"""
+WITH {PANEL_SQL_CTE},
+p AS (SELECT split, label, features[1][8] AS prediction FROM samples)
+SELECT split, count(*) AS samples, sqrt(avg((label - prediction) ^ 2)) AS rmse,
+       avg(abs(label - prediction)) AS mae,
+       CASE WHEN sum((label - m) ^ 2) > 0 THEN 1 - sum((label - prediction) ^ 2) / sum((label - m) ^ 2)
+            WHEN sum((label - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM (SELECT *, avg(label) OVER (PARTITION BY split) AS m FROM p) GROUP BY split
+"""
