@@ -12,3 +12,10 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (pandas UDFs, mapInArrow steps)
+# are shipped with the task by value, so executors do not need this package
+# installed.
+_cloudpickle.register_pickle_by_value(__import__(__name__))
