@@ -110,6 +110,23 @@ class ForecastModel:
         return df.withColumn(output, scorer(*cols))
 
 
+class EarlyStopping:
+    """Stop once ``patience`` consecutive values bring no new minimum (``min_delta`` 0)."""
+
+    def __init__(self, patience: int):
+        self.patience = patience
+        self.best = np.inf
+        self.wait = 0
+
+    def update(self, value: float) -> bool:
+        """Record one epoch's monitored value; True when training should stop."""
+        if value < self.best:
+            self.best, self.wait = value, 0
+            return False
+        self.wait += 1
+        return self.wait >= self.patience
+
+
 def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape: Shape,
                 batch_size: int, learning_rate: float, train: bool):
     """The per-shard function of one epoch, for ``mapInArrow``."""
@@ -181,7 +198,7 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
     theta = init_params(shape, settings.seed)
     m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
     history: list[dict] = []
-    best, wait = np.inf, 0
+    stopper = EarlyStopping(settings.patience)
     train_loss = None
     for epoch in range(settings.epochs + 1):
         training = epoch < settings.epochs
@@ -191,13 +208,8 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
         if epoch > 0:
             val_loss = sum(r.sae_val for r in results) / n_val if n_val else None
             history.append({"epoch": epoch - 1, "loss": train_loss, "val_loss": val_loss})
-            monitored = val_loss if val_loss is not None else train_loss
-            if monitored < best:
-                best, wait = monitored, 0
-            else:
-                wait += 1
-                if wait >= settings.patience:
-                    break
+            if stopper.update(val_loss if val_loss is not None else train_loss):
+                break
         if not training:
             break
         active = [r for r in results if r.n_train > 0]
