@@ -152,6 +152,15 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features_of(monthly_panel_of(ClimateTables(spark, data_dir)))
 
 
+def model_features_radians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model features with coordinates converted from degrees to radians first.
+
+    Nearby territories then get nearby position features, which the
+    unconverted form does not guarantee.
+    """
+    return model_features_of(monthly_panel_of(ClimateTables(spark, data_dir)), to_radians=True)
+
+
 def one_step_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supervised samples: previous month's features predicting the current scaled temperature."""
     return one_step_dataset_of(model_features(spark, data_dir))
@@ -264,6 +273,19 @@ samples AS (
 
 MONTHLY_PANEL_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM panel"
 
+MODEL_FEATURES_RADIANS_SQL = f"""
+WITH {PANEL_SQL_CTE}
+SELECT split, country, time, country_id / 234 AS country_id, population / 7900000000 AS population,
+       area / 196939900 AS area,
+       (cos(radians(latitude)) * cos(radians(longitude)) + 1) / 2 AS x,
+       (cos(radians(latitude)) * sin(radians(longitude)) + 1) / 2 AS y,
+       (sin(radians(latitude)) + 1) / 2 AS z,
+       (annual + 30) / 70 AS annual, (monthly + 30) / 70 AS monthly
+FROM panel
+WHERE population IS NOT NULL AND area IS NOT NULL AND latitude IS NOT NULL
+  AND longitude IS NOT NULL AND annual IS NOT NULL AND monthly IS NOT NULL
+"""
+
 MODEL_FEATURES_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM features"
 
 ONE_STEP_DATASET_SQL = f"WITH {PANEL_SQL_CTE} SELECT * FROM samples"
