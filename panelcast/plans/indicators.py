@@ -90,9 +90,9 @@ def yearly_indicators(spark: SparkSession, data_dir: str, output_dir: str | None
 def gdp_fill_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP cells filled with the territory's smallest reported GDP, flagging filled cells."""
     long = gdp_long_of(ClimateTables(spark, data_dir).gdp_wide)
-    least = F.min("gdp").over(Window.partitionBy("country"))
-    return long.select("country", "year", F.coalesce(F.col("gdp"), least).alias("gdp"),
-                       (F.col("gdp").isNull() & least.isNotNull()).alias("filled"))
+    filled = fill_group_min(long.withColumn("_was_null", F.col("gdp").isNull()), ["country"], ["gdp"])
+    return filled.select("country", "year", "gdp",
+                         (F.col("_was_null") & F.col("gdp").isNotNull()).alias("filled"))
 
 
 def co2_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

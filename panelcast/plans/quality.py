@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +45,20 @@ def _untrimmed(c: Column) -> Column:
     return c != F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _duplicate(name: str) -> Column:
-    """True when another row of the same frame carries the identical non-null name."""
-    return F.col(name).isNotNull() & (F.count("*").over(Window.partitionBy(name)) > 1)
+def with_name_copies(df: DataFrame, name: str = "country") -> DataFrame:
+    """Add ``_copies``: how many rows of ``df`` carry the identical non-null name.
+
+    A partial aggregate joined back on the name, so a name repeated on a
+    large share of the rows is counted on the map side instead of being
+    gathered into one window partition.
+    """
+    copies = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_copies"))
+    return df.join(copies, name, "left")
+
+
+def _duplicate() -> Column:
+    """True when another row carries the identical non-null name (after :func:`with_name_copies`)."""
+    return F.coalesce(F.col("_copies") > 1, F.lit(False))
 
 
 # --------------------------------------------------------------------------
@@ -56,11 +67,11 @@ def _duplicate(name: str) -> Column:
 
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest rows that would break or distort later jobs, with sorted issue codes."""
-    manifest = ClimateTables(spark, data_dir).territory_manifest
+    manifest = with_name_copies(ClimateTables(spark, data_dir).territory_manifest)
     _, _, parsed = warming_parts("warming")
     baseline = F.col("baseline")
     issues = issue_list(
-        (_duplicate("country"), "duplicate_name"),
+        (_duplicate(), "duplicate_name"),
         (_untrimmed(F.col("country")), "untrimmed_name"),
         (baseline.isNull(), "null_baseline"),
         (~baseline.between(BASELINE_LOW, BASELINE_HIGH), "baseline_out_of_range"),
@@ -74,17 +85,17 @@ def dimension_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate and area rows that cannot be joined or used, with sorted issue codes."""
     t = ClimateTables(spark, data_dir)
     lat, lon, area = F.col("latitude"), F.col("longitude"), F.col("area_sq_mi")
-    coords = t.coordinates.select(
+    coords = with_name_copies(t.coordinates).select(
         F.lit("coordinates").alias("source"), "country", lat.alias("value1"), lon.alias("value2"),
         issue_list((F.col("country").isNull(), "null_name"),
-                   (_duplicate("country"), "duplicate_name"),
+                   (_duplicate(), "duplicate_name"),
                    (lat.isNull() | ~lat.between(-90, 90), "bad_latitude"),
                    (lon.isNull() | ~lon.between(-180, 180), "bad_longitude")).alias("issues"))
-    areas = t.land_area.select(
+    areas = with_name_copies(t.land_area).select(
         F.lit("land_area").alias("source"), "country", area.alias("value1"),
         F.lit(None).cast("double").alias("value2"),
         issue_list((F.col("country").isNull(), "null_name"),
-                   (_duplicate("country"), "duplicate_name"),
+                   (_duplicate(), "duplicate_name"),
                    (area.isNull() | (area <= 0), "bad_area")).alias("issues"))
     return coords.unionByName(areas).where(F.size("issues") > 0)
 

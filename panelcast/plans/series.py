@@ -151,13 +151,13 @@ def absolute_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery (file, loaded_at): rows, malformed rows, exact repeats, month range, null values.
 
-    The raw rows are shuffled once by delivery; the exact-repeat count and
-    the per-delivery totals are then computed without another exchange.
+    Exact repeats are counted by a partial aggregate over whole rows, then
+    the per-delivery totals by a second partial aggregate, so even a single
+    delivery holding a large share of all rows is reduced on the map side.
     """
     series = ClimateTables(spark, data_dir).anomaly_series
     valid = is_valid_series_row()
-    distinct = (series.repartition("file_name", "loaded_at")
-                      .groupBy(*SERIES_COLUMNS).agg(F.count("*").alias("_copies")))
+    distinct = series.groupBy(*SERIES_COLUMNS).agg(F.count("*").alias("_copies"))
     c = F.col("_copies")
     return distinct.groupBy("file_name", "loaded_at").agg(
         F.sum(c).alias("rows"),
@@ -169,21 +169,29 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For file-months delivered more than once, the current value beside the one it replaced."""
+    """For file-months delivered more than once, the current value beside the one it replaced.
+
+    Versions are counted by a partial aggregate; the two newest versions come
+    from a ranked window with a limit, which Spark turns into a per-task
+    top-two before the shuffle, so a month revised very often never sends all
+    its versions to one task.
+    """
     series = ClimateTables(spark, data_dir).anomaly_series
     keys = ["file_name", "year", "month"]
     versions = valid_rows(series).groupBy(*keys, "loaded_at").agg(F.max("monthly").alias("monthly"))
+    counts = versions.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") >= 2)
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("loaded_at"))
-    ranked = (versions.withColumn("_rank", F.row_number().over(newest_first))
-                      .withColumn("versions", F.count("*").over(Window.partitionBy(*keys)))
-                      .where((F.col("versions") >= 2) & (F.col("_rank") <= 2)))
-    out = ranked.groupBy(*keys).agg(
-        F.max("versions").alias("versions"),
-        F.max(F.when(F.col("_rank") == 2, F.col("loaded_at"))).alias("previous_loaded_at"),
-        F.max(F.when(F.col("_rank") == 1, F.col("loaded_at"))).alias("current_loaded_at"),
-        F.max(F.when(F.col("_rank") == 2, F.col("monthly"))).alias("previous_monthly"),
-        F.max(F.when(F.col("_rank") == 1, F.col("monthly"))).alias("current_monthly"))
-    return out.withColumn("change", F.col("current_monthly") - F.col("previous_monthly"))
+    top_two = (versions.withColumn("_rank", F.row_number().over(newest_first))
+                       .where(F.col("_rank") <= 2)
+                       .groupBy(*keys).agg(
+                           F.max(F.when(F.col("_rank") == 2, F.col("loaded_at"))).alias("previous_loaded_at"),
+                           F.max(F.when(F.col("_rank") == 1, F.col("loaded_at"))).alias("current_loaded_at"),
+                           F.max(F.when(F.col("_rank") == 2, F.col("monthly"))).alias("previous_monthly"),
+                           F.max(F.when(F.col("_rank") == 1, F.col("monthly"))).alias("current_monthly")))
+    return (counts.join(top_two, keys)
+                  .select(*keys, "versions", "previous_loaded_at", "current_loaded_at", "previous_monthly",
+                          "current_monthly",
+                          (F.col("current_monthly") - F.col("previous_monthly")).alias("change")))
 
 
 def orphan_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
