@@ -28,14 +28,17 @@ EPSILON = 1e-7
 
 @dataclass(frozen=True)
 class Shape:
+    """Layer sizes.  Parameters are laid out as one flat vector: the input
+    kernel of the three live gates side by side (input, candidate, output;
+    ``inputs x 3 units``), their biases, the output weights and bias."""
+
     inputs: int = 8
     units: int = 50
 
     @property
     def sizes(self) -> list[tuple[str, tuple[int, ...]]]:
         n, u = self.inputs, self.units
-        return [("Wi", (n, u)), ("Wc", (n, u)), ("Wo", (n, u)),
-                ("bi", (u,)), ("bc", (u,)), ("bo", (u,)), ("w", (u,)), ("b", (1,))]
+        return [("W", (n, 3 * u)), ("bias", (3 * u,)), ("w", (u,)), ("b", (1,))]
 
     @property
     def count(self) -> int:
@@ -43,67 +46,61 @@ class Shape:
 
 
 def unpack(theta: np.ndarray, shape: Shape) -> dict[str, np.ndarray]:
-    out, at = {}, 0
-    for name, dims in shape.sizes:
-        size = int(np.prod(dims))
-        out[name] = theta[at:at + size].reshape(dims)
-        at += size
-    return out
+    n, u = shape.inputs, shape.units
+    k = n * 3 * u
+    return {"W": theta[:k].reshape(n, 3 * u), "bias": theta[k:k + 3 * u],
+            "w": theta[k + 3 * u:k + 4 * u], "b": theta[k + 4 * u:k + 4 * u + 1]}
 
 
 def init_params(shape: Shape, seed: int) -> np.ndarray:
-    """Glorot-uniform kernels (the gate kernels drawn as one matrix), zero biases."""
+    """Glorot-uniform kernels (the four gate kernels drawn as one matrix), zero biases.
+
+    The forget gate's columns are drawn too, so the live weights are those of
+    a full layer, and then dropped: with a zero starting state they never
+    matter.
+    """
     rng = np.random.default_rng(seed)
     n, u = shape.inputs, shape.units
     gate_limit = np.sqrt(6.0 / (n + 4 * u))
     dense_limit = np.sqrt(6.0 / (u + 1))
     kernel = rng.uniform(-gate_limit, gate_limit, size=(n, 4 * u))
-    parts = {
-        "Wi": kernel[:, :u], "Wc": kernel[:, 2 * u:3 * u], "Wo": kernel[:, 3 * u:],
-        "bi": np.zeros(u), "bc": np.zeros(u), "bo": np.zeros(u),
-        "w": rng.uniform(-dense_limit, dense_limit, size=u), "b": np.zeros(1),
-    }
-    return np.concatenate([np.asarray(parts[name], dtype=np.float64).ravel() for name, _ in shape.sizes])
+    live = np.concatenate([kernel[:, :u], kernel[:, 2 * u:]], axis=1)
+    w = rng.uniform(-dense_limit, dense_limit, size=u)
+    return np.concatenate([live.ravel(), np.zeros(3 * u), w, np.zeros(1)]).astype(np.float64)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def _gates(p: dict[str, np.ndarray], x: np.ndarray, units: int):
+    z = x @ p["W"] + p["bias"]
+    i = _sigmoid(z[:, :units])
+    g = np.tanh(z[:, units:2 * units])
+    o = _sigmoid(z[:, 2 * units:])
+    return i, g, o
+
+
 def predict(theta: np.ndarray, x: np.ndarray, shape: Shape) -> np.ndarray:
     p = unpack(theta, shape)
-    i = _sigmoid(x @ p["Wi"] + p["bi"])
-    g = np.tanh(x @ p["Wc"] + p["bc"])
-    o = _sigmoid(x @ p["Wo"] + p["bo"])
-    h = o * np.tanh(i * g)
-    return h @ p["w"] + p["b"][0]
+    i, g, o = _gates(p, x, shape.units)
+    return (o * np.tanh(i * g)) @ p["w"] + p["b"][0]
 
 
 def mae_and_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
                      shape: Shape) -> tuple[float, np.ndarray]:
     """Mean absolute error of one batch and its gradient with respect to ``theta``."""
     p = unpack(theta, shape)
-    i = _sigmoid(x @ p["Wi"] + p["bi"])
-    g = np.tanh(x @ p["Wc"] + p["bc"])
-    o = _sigmoid(x @ p["Wo"] + p["bo"])
+    i, g, o = _gates(p, x, shape.units)
     tc = np.tanh(i * g)
     h = o * tc
-    pred = h @ p["w"] + p["b"][0]
-    err = pred - y
-    n = len(y)
-    dp = np.sign(err) / n
-    dh = dp[:, None] * p["w"][None, :]
-    dzo = dh * tc * o * (1.0 - o)
+    err = h @ p["w"] + p["b"][0] - y
+    dp = np.sign(err) / len(y)
+    dh = np.outer(dp, p["w"])
     dc = dh * o * (1.0 - tc * tc)
-    dzi = dc * g * i * (1.0 - i)
-    dzc = dc * i * (1.0 - g * g)
-    grads = {
-        "Wi": x.T @ dzi, "Wc": x.T @ dzc, "Wo": x.T @ dzo,
-        "bi": dzi.sum(0), "bc": dzc.sum(0), "bo": dzo.sum(0),
-        "w": h.T @ dp, "b": np.array([dp.sum()]),
-    }
-    flat = np.concatenate([grads[name].ravel() for name, _ in shape.sizes])
-    return float(np.abs(err).mean()), flat
+    dz = np.concatenate([dc * g * i * (1.0 - i), dc * i * (1.0 - g * g), dh * tc * o * (1.0 - o)], axis=1)
+    grad = np.concatenate([(x.T @ dz).ravel(), dz.sum(0), h.T @ dp, [dp.sum()]])
+    return float(np.abs(err).mean()), grad
 
 
 @dataclass

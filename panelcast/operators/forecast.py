@@ -148,8 +148,8 @@ def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape:
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            x = np.asarray(rb.column("x").flatten().to_numpy(zero_copy_only=False),
-                           dtype=np.float64).reshape(-1, shape.inputs)
+            x = np.column_stack([rb.column(f"x{i}").to_numpy(zero_copy_only=False)
+                                 for i in range(shape.inputs)]).astype(np.float64, copy=False)
             y = np.asarray(rb.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
             is_train = np.asarray(rb.column("is_train").to_numpy(zero_copy_only=False), dtype=bool)
             if (~is_train).any():
@@ -173,17 +173,22 @@ def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape:
     return run
 
 
-def prepare_shards(samples: DataFrame, shards: int, train_split: str = "train",
+def prepare_shards(samples: DataFrame, shards: int, inputs: int, train_split: str = "train",
                    validation_split: str = "validation") -> DataFrame:
-    """Training and validation samples, hash-sharded by territory, sorted and checkpointed."""
+    """Training and validation samples, hash-sharded by territory, sorted and checkpointed.
+
+    Features are flattened into scalar columns, which cross into Arrow
+    faster than an array column.  The checkpointed shards are also cached,
+    so epochs read memory; a lost cache block is rebuilt from the checkpoint.
+    """
     spark = samples.sparkSession
     ensure_checkpoint_dir(spark)
+    x = [F.col("features")[0][i].alias(f"x{i}") for i in range(inputs)]
     rows = (samples.where(F.col("split").isin(train_split, validation_split))
-                   .select("country", "time", F.col("features")[0].alias("x"), "label",
-                           (F.col("split") == train_split).alias("is_train")))
+                   .select("country", "time", *x, "label", (F.col("split") == train_split).alias("is_train")))
     sharded = (rows.repartition(shards, "country")
-                   .sortWithinPartitions("country", "time", "label", "x"))
-    return sharded.checkpoint(eager=True)
+                   .sortWithinPartitions("country", "time", "label", *[f"x{i}" for i in range(inputs)]))
+    return sharded.checkpoint(eager=True).persist()
 
 
 def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
@@ -193,7 +198,7 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
     spark = samples.sparkSession
     shards = settings.shards or spark.sparkContext.defaultParallelism
     shape = Shape(settings.inputs, settings.units)
-    data = prepare_shards(samples, shards, train_split, validation_split)
+    data = prepare_shards(samples, shards, shape.inputs, train_split, validation_split)
 
     theta = init_params(shape, settings.seed)
     m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
@@ -222,5 +227,6 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
         m = sum(w * np.asarray(r.m) for w, r in zip(weights, active))
         v = sum(w * np.asarray(r.v) for w, r in zip(weights, active))
         t = int(round(t + sum(w * r.steps for w, r in zip(weights, active))))
+    data.unpersist()
     return ForecastModel(np.asarray(theta), shape.inputs, shape.units,
                          settings={**settings.__dict__, "shards": shards}, history=history)
