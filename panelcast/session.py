@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Delete reliable checkpoint files once nothing references them, so
+    # long-running streams and repeated upserts do not accumulate them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
