@@ -45,12 +45,17 @@ SAMPLE_KEYS = ["split", "country", "time"]
 
 
 def monthly_panel_of(tables: ClimateTables, train_end: int = TRAIN_END,
-                     validation_end: int = VALIDATION_END) -> DataFrame:
-    """Absolute monthly temperatures with the year's indicators, territory id and split."""
+                     validation_end: int = VALIDATION_END, indicators: DataFrame | None = None) -> DataFrame:
+    """Absolute monthly temperatures with the year's indicators, territory id and split.
+
+    ``indicators`` may be a stored copy of the yearly indicators (as written
+    by the ``yearly_indicators`` job); by default they are built here.
+    """
     current = current_series(tables.anomaly_series, tables.territory_manifest)
     absolute = absolute_from_current(current)
-    indicators = yearly_indicators_of(tables.gdp_wide, tables.population_wide, tables.co2_emissions,
-                                      tables.coordinates, tables.land_area)
+    if indicators is None:
+        indicators = yearly_indicators_of(tables.gdp_wide, tables.population_wide, tables.co2_emissions,
+                                          tables.coordinates, tables.land_area)
     panel = absolute.join(indicators, ["country", "year"], "left")
     return panel.withColumn("split", time_split("year", train_end, validation_end)).select(*PANEL_COLUMNS)
 
@@ -120,16 +125,18 @@ def _outside_unit(c: str):
 # Jobs
 # --------------------------------------------------------------------------
 
-def monthly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                  indicators_path: str | None = None) -> DataFrame:
     """Build the territory-by-month panel and store it partitioned by split.
 
-    Rows outside every split (none, as year is never null here) are kept in
-    the returned frame; the stored copy is the same rows under ``split=``
-    folders, read back with the declared schema.
+    The stored copy holds the rows under ``split=`` folders and is returned
+    as read back with the declared schema.  With ``indicators_path`` the
+    stored yearly indicators are reused instead of being rebuilt.
     """
     output_dir = output_dir or fresh_work_dir(spark, "monthly-panel")
     path = join_path(output_dir, "panel")
-    write_panel_splits(monthly_panel_of(ClimateTables(spark, data_dir)), path)
+    indicators = spark.read.parquet(indicators_path) if indicators_path else None
+    write_panel_splits(monthly_panel_of(ClimateTables(spark, data_dir), indicators=indicators), path)
     return read_stored_panel(spark, path).select(*PANEL_COLUMNS)
 
 

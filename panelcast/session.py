@@ -8,7 +8,6 @@ configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,18 +87,5 @@ def _join(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def join_path(*parts: str) -> str:
     return _join(*parts)

@@ -201,3 +201,38 @@ def test_feature_arrays(spark):
     out = reshape.sequence_features(reshape.feature_label_split(df, ["k"], ["a", "b"], "y"))
     assert rows(out) == [("A", [[1.0, 2.0]], 3.0)]
     assert not math.isnan(out.first()["label"])
+
+
+def test_rename_project_constants_and_casts(spark):
+    df = spark.createDataFrame([("A", "1960", 1.0)], "country string, Year string, value double")
+    renamed = reshape.rename_columns(df, {"Year": "year"})
+    assert renamed.columns == ["country", "year", "value"]
+    assert reshape.rename_columns(df, ["c", "y", "v"]).columns == ["c", "y", "v"]
+    with pytest.raises(ValueError):
+        reshape.rename_columns(df, {"missing": "x"})
+    assert reshape.project_columns(renamed, keep=["value", "country"]).columns == ["value", "country"]
+    assert reshape.project_columns(renamed, drop=["value"]).columns == ["country", "year"]
+    with pytest.raises(ValueError):
+        reshape.project_columns(renamed, drop=["nope"])
+    with_day = reshape.add_constants(renamed, {"day": 1})
+    assert with_day.first()["day"] == 1
+    typed = reshape.cast_keys(renamed, {"year": "int"})
+    assert typed.first()["year"] == 1960
+    bad = spark.createDataFrame([("A", "19x0")], "country string, year string")
+    with pytest.raises(Exception):
+        reshape.cast_keys(bad, {"year": "int"}).collect()
+
+
+def test_lags_leads_and_drop_incomplete(spark):
+    df = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0), ("A", 3, None)], "k string, t int, v double")
+    lagged = timeseries.lead_targets(timeseries.lag_features(df, ["v"], 2, ["k"], ["t"]), ["v"], 2, ["k"], ["t"])
+    assert rows(lagged.select("t", "v_lag2", "v_lag1", "v", "v_lead1"), "t") == [
+        (1, None, None, 1.0, 2.0), (2, None, 1.0, 2.0, None), (3, 1.0, 2.0, None, None)]
+    assert cleaning.drop_incomplete(df).count() == 2
+    assert cleaning.drop_incomplete(df, ["t"]).count() == 3
+
+
+def test_unscale_round_trip(spark):
+    df = spark.createDataFrame([(13.52,)], "t double")
+    r = df.select(C.unscale_fixed_range(C.scale_fixed_range("t"))).first()[0]
+    assert r == pytest.approx(13.52)
