@@ -39,7 +39,7 @@ DISTINCT_RSD = 0.01
 
 
 def _absolute(t: ClimateTables) -> DataFrame:
-    return absolute_from_current(current_series(t.anomaly_series, t.territory_manifest))
+    return absolute_from_current(current_series(t.anomaly_series, t.territory_manifest, with_ids=False))
 
 
 def annual_means_of(absolute: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def moving_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     month index, so gaps in the calendar are respected.
     """
     t = ClimateTables(spark, data_dir)
-    current = current_series(t.anomaly_series, t.territory_manifest).withColumn("_m", month_index())
+    current = current_series(t.anomaly_series, t.territory_manifest, with_ids=False).withColumn("_m", month_index())
     frame = Window.partitionBy("country").orderBy("_m").rangeBetween(-5, 6)
     recomputed = F.when(F.count("monthly").over(frame) == 12, F.avg("monthly").over(frame))
     compared = (current.withColumn("_diff", F.abs(recomputed - F.col("annual")))
@@ -124,7 +124,7 @@ def moving_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per territory and calendar month, the mean anomaly over the 1951-1980 reference period."""
     t = ClimateTables(spark, data_dir)
-    current = current_series(t.anomaly_series, t.territory_manifest)
+    current = current_series(t.anomaly_series, t.territory_manifest, with_ids=False)
     ref = current.where(F.col("year").between(REFERENCE_START, REFERENCE_END) & F.col("monthly").isNotNull())
     out = ref.groupBy("country", "month").agg(
         F.count("*").alias("years"), F.avg("monthly").alias("mean_anomaly"),
@@ -172,7 +172,7 @@ def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose anomaly lies more than four deviations from its territory's calendar-month mean."""
     t = ClimateTables(spark, data_dir)
-    current = current_series(t.anomaly_series, t.territory_manifest).where(F.col("monthly").isNotNull())
+    current = current_series(t.anomaly_series, t.territory_manifest, with_ids=False).where(F.col("monthly").isNotNull())
     w = Window.partitionBy("country", "month")
     stats = current.select("country", "year", "month", "monthly",
                            F.count("*").over(w).alias("_n"), F.avg("monthly").over(w).alias("_mean"),
@@ -203,7 +203,7 @@ def latitude_band_warming(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of the monthly anomaly per decade."""
     t = ClimateTables(spark, data_dir)
-    current = current_series(t.anomaly_series, t.territory_manifest).where(F.col("monthly").isNotNull())
+    current = current_series(t.anomaly_series, t.territory_manifest, with_ids=False).where(F.col("monthly").isNotNull())
     q = F.percentile_approx("monthly", [0.05, 0.5, 0.95], PERCENTILE_ACCURACY)
     out = current.groupBy(floor_to("year", 10).alias("decade")).agg(
         F.count("*").alias("n"), q.alias("_q"))

@@ -186,7 +186,7 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_lead_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two past months and the next month beside each month's absolute temperature."""
     t = ClimateTables(spark, data_dir)
-    absolute = absolute_from_current(current_series(t.anomaly_series, t.territory_manifest))
+    absolute = absolute_from_current(current_series(t.anomaly_series, t.territory_manifest, with_ids=False))
     w = Window.partitionBy("country").orderBy("year", "month")
     framed = absolute.select(
         "country", "time",

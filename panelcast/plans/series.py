@@ -41,13 +41,16 @@ def numbered_manifest(manifest: DataFrame) -> DataFrame:
     return entity_ordinal(manifest, "line_no", "country_id")
 
 
-def manifest_by_name(manifest: DataFrame) -> DataFrame:
-    """One row per manifest name: the row with the lowest ``line_no``, with its id."""
-    numbered = numbered_manifest(manifest)
-    first = F.min(F.struct("line_no", "country_id", "region", "baseline", "warming")).alias("_m")
-    return (numbered.groupBy("country").agg(first)
-                    .select("country", "_m.line_no", "_m.country_id", "_m.region",
-                            "_m.baseline", "_m.warming"))
+def manifest_by_name(manifest: DataFrame, with_ids: bool = True) -> DataFrame:
+    """One row per manifest name: the row with the lowest ``line_no`` (and its id).
+
+    Numbering needs a range-partitioned pass over the manifest, so jobs that
+    never output ``country_id`` skip it with ``with_ids=False``.
+    """
+    numbered = numbered_manifest(manifest) if with_ids else manifest
+    fields = ["line_no", *(["country_id"] if with_ids else []), "region", "baseline", "warming"]
+    first = F.min(F.struct(*fields)).alias("_m")
+    return numbered.groupBy("country").agg(first).select("country", *[f"_m.{c}" for c in fields])
 
 
 def manifest_ordinals_of(manifest: DataFrame) -> DataFrame:
@@ -92,14 +95,16 @@ def current_by_territory(series: DataFrame, with_deliveries: bool = False) -> Da
                                "deliveries"))
 
 
-def current_series(series: DataFrame, manifest: DataFrame, with_deliveries: bool = False) -> DataFrame:
-    """Current series of every manifest territory, with its id and baseline.
+def current_series(series: DataFrame, manifest: DataFrame, with_deliveries: bool = False,
+                   with_ids: bool = True) -> DataFrame:
+    """Current series of every manifest territory, with its baseline, region and (optionally) id.
 
     Files whose territory matches no manifest name exactly are left out; a
     repeated manifest name uses its lowest ``line_no``.
     """
     current = current_by_territory(series, with_deliveries)
-    names = manifest_by_name(manifest).select("country", "country_id", "baseline", "region")
+    names = manifest_by_name(manifest, with_ids).select(
+        "country", *(["country_id"] if with_ids else []), "baseline", "region")
     return current.join(names, current["territory"] == names["country"], "inner").drop("territory")
 
 
@@ -144,7 +149,7 @@ def series_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def absolute_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current anomaly series turned into absolute temperatures with the manifest baseline."""
     t = ClimateTables(spark, data_dir)
-    absolute = absolute_from_current(current_series(t.anomaly_series, t.territory_manifest))
+    absolute = absolute_from_current(current_series(t.anomaly_series, t.territory_manifest, with_ids=False))
     return absolute.select("country", "time", "year", "month", *SERIES_VALUES)
 
 
@@ -218,7 +223,7 @@ def manifest_without_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span of months per territory, months present, months missing inside the span, null values."""
     t = ClimateTables(spark, data_dir)
-    current = current_series(t.anomaly_series, t.territory_manifest)
+    current = current_series(t.anomaly_series, t.territory_manifest, with_ids=False)
     m = month_index()
     return (current.groupBy("country").agg(
                 F.min(year_month_code()).alias("first_month"),
