@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.cleaning import distinct_rows, fill_group_min
 from panelcast.operators.joins import (cogroup_by_key, dimension_join, first_match_left_join,
                                        indicator_join)
-from panelcast.operators.reshape import sort_rows, unpivot_years
+from panelcast.operators.reshape import sort_rows, union_all, unpivot_years
 from panelcast.session import fresh_work_dir, join_path
 from panelcast.sources.tables import GDP_YEARS, POPULATION_YEARS, ClimateTables, year_column
 
@@ -195,7 +195,7 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     co2 = t.co2_emissions.select("country", "year", F.col("annual_co2_emissions").alias("value"),
                                  F.lit("co2").alias("source"))
     has = F.col("value").isNotNull()
-    return (gdp.unionByName(pop).unionByName(co2).groupBy("country", "source").agg(
+    return (union_all([gdp, pop, co2]).groupBy("country", "source").agg(
         F.count_distinct(F.when(has, F.col("year"))).alias("years"),
         F.min(F.when(has, F.col("year"))).alias("first_year"),
         F.max(F.when(has, F.col("year"))).alias("last_year")))
@@ -251,10 +251,8 @@ def name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ClimateTables(spark, data_dir)
     sources = {"gdp": t.gdp_wide, "population": t.population_wide, "co2": t.co2_emissions,
                "coordinates": t.coordinates, "area": t.land_area}
-    names = None
-    for source, df in sources.items():
-        part = df.select("country", F.lit(source).alias("source")).where(F.col("country").isNotNull())
-        names = part if names is None else names.unionByName(part)
+    names = union_all(df.select("country", F.lit(source).alias("source")).where(F.col("country").isNotNull())
+                      for source, df in sources.items())
     flags = names.groupBy("country").agg(
         *[F.bool_or(F.col("source") == s).alias(f"in_{s}") for s in sources])
     joined = t.territory_manifest.select("line_no", "country").join(flags, "country", "left")

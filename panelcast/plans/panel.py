@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.columns import (EARTH_SURFACE, TERRITORY_COUNT, TRAIN_END, VALIDATION_END,
                                          WORLD_POPULATION, scale_fixed_range, sphere_xyz, time_split)
+from panelcast.operators.reshape import feature_label_split, sequence_features
 from panelcast.operators.timeseries import supervised_frame
 from panelcast.operators.metrics import regression_metrics
 from panelcast.plans.indicators import YEARLY_INDICATORS_SQL, yearly_indicators_of
@@ -88,11 +89,9 @@ def one_step_dataset_of(features: DataFrame) -> DataFrame:
     order = ["time", *FEATURES]
     framed = supervised_frame(features, FEATURES, ["split", "country"], order, n_in=1, n_out=1,
                               drop_nulls=False, keep=SAMPLE_KEYS)
-    has_previous = F.col("country_id_lag1").isNotNull()
-    return framed.where(has_previous).select(
-        *SAMPLE_KEYS,
-        F.array(F.array(*[F.col(f"{c}_lag1") for c in FEATURES])).alias("features"),
-        F.col("monthly").alias("label"))
+    with_previous = framed.where(F.col("country_id_lag1").isNotNull())
+    samples = feature_label_split(with_previous, SAMPLE_KEYS, [f"{c}_lag1" for c in FEATURES], "monthly")
+    return sequence_features(samples, "features", steps=1)
 
 
 def read_stored_panel(spark: SparkSession, path: str, splits: list[str] | None = None) -> DataFrame:
