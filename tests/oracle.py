@@ -91,7 +91,7 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, sort_arrays: bool = False
                      rel: float = 1e-7, ordered: bool = False) -> None:
     columns = list(spark_df.columns)
     missing = [c for c in columns if c not in expected.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"the SQL result lacks columns {missing}"
     got = _rows(spark_df.toPandas(), columns, sort_arrays)
     want = _rows(expected, columns, sort_arrays)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -48,7 +48,7 @@ def test_sorted_indicators_order(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     got = [(r["country"], r["year"]) for r in indicators.sorted_indicators(spark, data_dir).collect()]
     want = duckdb_result(data_dir, indicators.SORTED_INDICATORS_SQL)
-    # Rows repeating a key may come in either order; the key sequence is the contract.
+    # Rows repeating a key may come in either order; the key sequence is what must match.
     assert got == list(zip(want["country"], want["year"].astype(int)))
 
 
