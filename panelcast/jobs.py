@@ -16,6 +16,7 @@ JOBS = {
     "orphan_series_files": series.orphan_series_files,
     "manifest_without_series": series.manifest_without_series,
     "series_coverage": series.series_coverage,
+    "delivery_lateness": series.delivery_lateness,
     "series_upsert_merge": deliveries.series_upsert_merge,
     "series_stream_upsert": deliveries.series_stream_upsert,
     "stream_delivery_counts": deliveries.stream_delivery_counts,

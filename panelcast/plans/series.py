@@ -235,6 +235,40 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("_span") - F.col("months")).alias("missing"), "null_monthly"))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery of each file: how far its load time trails the months it carries.
+
+    A delivery revises a month when an earlier delivery of the same file
+    already carried it.  For each (file, loaded_at) the job reports the
+    distinct valid months delivered, their range, how many of them are
+    revisions, and two lags in calendar months counted from the load month:
+    to the newest month delivered and to the oldest month revised.  The
+    largest ``oldest_revised_lag`` of a file says how long late rows keep
+    arriving for it, which sizes how far back incremental refreshes must
+    look.
+
+    Exact repeats and the first delivery of every file-month are both
+    reduced by partial aggregates before their shuffles, and the final
+    per-delivery summary is one too, so a file revised very often never
+    sends all its rows to one task.
+    """
+    series = ClimateTables(spark, data_dir).anomaly_series
+    keys = ["file_name", "year", "month"]
+    versions = valid_rows(series).select(*keys, "loaded_at").distinct()
+    firsts = versions.groupBy(*keys).agg(F.min("loaded_at").alias("_first"))
+    load_month = F.year("loaded_at") * 12 + F.month("loaded_at") - 1
+    lag = (load_month - month_index()).cast("int")
+    revised = F.col("loaded_at") > F.col("_first")
+    return (versions.join(firsts, keys)
+                    .groupBy("file_name", "loaded_at").agg(
+                        F.count("*").alias("months"),
+                        F.min(year_month_code()).alias("first_month"),
+                        F.max(year_month_code()).alias("last_month"),
+                        F.count_if(revised).alias("revised_months"),
+                        F.max(F.when(revised, lag)).alias("oldest_revised_lag"),
+                        F.min(lag).alias("newest_lag")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the input tables registered as views)
 # used by the tests to check the jobs above row for row.
@@ -360,3 +394,23 @@ SELECT country,
        count(*) FILTER (WHERE monthly IS NULL) AS null_monthly
 FROM current_series GROUP BY country
 """
+
+DELIVERY_LATENESS_SQL = """
+WITH versions AS (
+    SELECT DISTINCT file_name, year, month, loaded_at
+    FROM anomaly_series WHERE year IS NOT NULL AND month BETWEEN 1 AND 12),
+firsts AS (
+    SELECT file_name, year, month, min(loaded_at) AS first_loaded_at FROM versions GROUP BY ALL),
+tagged AS (
+    SELECT v.file_name, v.loaded_at, v.year, v.month, v.loaded_at > f.first_loaded_at AS revised,
+           CAST(year(v.loaded_at) * 12 + month(v.loaded_at) - (v.year * 12 + v.month) AS INTEGER) AS lag
+    FROM versions v JOIN firsts f
+      ON f.file_name = v.file_name AND f.year = v.year AND f.month = v.month)
+SELECT file_name, loaded_at, count(*) AS months,
+       CAST(min(year * 100 + month) AS INTEGER) AS first_month,
+       CAST(max(year * 100 + month) AS INTEGER) AS last_month,
+       count(*) FILTER (WHERE revised) AS revised_months,
+       max(lag) FILTER (WHERE revised) AS oldest_revised_lag,
+       min(lag) AS newest_lag
+FROM tagged GROUP BY file_name, loaded_at
+"""
