@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import (EARTH_SURFACE, TERRITORY_COUNT, TRAIN_END, VALIDATION_END,
-                                         WORLD_POPULATION, scale_fixed_range, sphere_xyz, time_split)
+                                         WORLD_POPULATION, scale_fixed_range, time_split)
 from panelcast.operators.reshape import feature_label_split, sequence_features
+from panelcast.operators.scaling import scale_by_constant, sphere_embedding
 from panelcast.operators.timeseries import supervised_frame
 from panelcast.operators.metrics import regression_metrics
 from panelcast.plans.indicators import YEARLY_INDICATORS_SQL, yearly_indicators_of
 from panelcast.plans.series import CURRENT_SERIES_SQL_CTE, absolute_from_current, current_series
 from panelcast.session import fresh_work_dir, join_path
+from panelcast.sources.files import split_sink
 from panelcast.sources.tables import ClimateTables
 
 PANEL_COLUMNS = ["time", "year", "month", "country", "country_id", "latitude", "longitude",
@@ -68,13 +70,11 @@ def model_features_of(panel: DataFrame, to_radians: bool = False) -> DataFrame:
     radians; pass ``True`` for geometrically meaningful coordinates.
     """
     usable = panel.dropna(how="any", subset=MODEL_REQUIRED)
-    x, y, z = sphere_xyz("latitude", "longitude", to_radians)
-    return usable.select(
-        "split", "country", "time",
-        (F.col("country_id") / F.lit(TERRITORY_COUNT)).alias("country_id"),
-        (F.col("population") / F.lit(WORLD_POPULATION)).alias("population"),
-        (F.col("area") / F.lit(EARTH_SURFACE)).alias("area"),
-        x.alias("x"), y.alias("y"), z.alias("z"),
+    scaled = scale_by_constant(usable, {"country_id": TERRITORY_COUNT, "population": WORLD_POPULATION,
+                                        "area": EARTH_SURFACE})
+    embedded = sphere_embedding(scaled, "latitude", "longitude", to_radians)
+    return embedded.select(
+        "split", "country", "time", "country_id", "population", "area", "x", "y", "z",
         scale_fixed_range("annual").alias("annual"),
         scale_fixed_range("monthly").alias("monthly"))
 
@@ -104,12 +104,8 @@ def read_stored_panel(spark: SparkSession, path: str, splits: list[str] | None =
 
 
 def write_panel_splits(panel: DataFrame, path: str) -> None:
-    """Store the panel with one folder per split, replacing any earlier copy."""
-    (panel.where(F.col("split").isNotNull())
-          .repartition("split", "country")
-          .sortWithinPartitions("country", "time")
-          .write.mode("overwrite").option("partitionOverwriteMode", "static")
-          .partitionBy("split").parquet(path))
+    """Store the panel as Parquet with one folder per split, replacing any earlier copy."""
+    split_sink(panel, path, "parquet", "split", order_by=["country", "time"])
 
 
 def _null(c: str):
@@ -199,8 +195,8 @@ def lag_lead_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def sphere_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named coordinates row embedded as scaled unit-sphere coordinates (degrees converted)."""
     coords = ClimateTables(spark, data_dir).coordinates.where(F.col("country").isNotNull())
-    x, y, z = sphere_xyz("latitude", "longitude", to_radians=True)
-    return coords.select("country", "latitude", "longitude", x.alias("x"), y.alias("y"), z.alias("z"))
+    return sphere_embedding(coords.select("country", "latitude", "longitude"), "latitude", "longitude",
+                            to_radians=True)
 
 
 def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import columns as C
 from panelcast.functions.lstm import Shape, init_params, mae_and_gradient, predict
-from panelcast.operators import cleaning, joins, metrics, reshape, timeseries
+from panelcast.operators import cleaning, joins, metrics, reshape, scaling, timeseries
+from panelcast.sources import files
 from panelcast.operators.forecast import EarlyStopping
 
 
@@ -236,3 +237,51 @@ def test_unscale_round_trip(spark):
     df = spark.createDataFrame([(13.52,)], "t double")
     r = df.select(C.unscale_fixed_range(C.scale_fixed_range("t"))).first()[0]
     assert r == pytest.approx(13.52)
+
+
+def test_scale_by_constant(spark):
+    df = spark.createDataFrame([(117, 7_900_000_000.0, None)], "country_id int, population double, area double")
+    out = scaling.scale_by_constant(df, {"country_id": 234, "population": 7_900_000_000, "area": 196_939_900})
+    assert rows(out) == [(0.5, 1.0, None)]
+    assert dict(out.dtypes)["country_id"] == "double"
+    with pytest.raises(ValueError):
+        scaling.scale_by_constant(df, {"missing": 2})
+
+
+def test_sphere_embedding_matches_numpy(spark):
+    points = [(0.0, 0.0), (90.0, 0.0), (-45.5, 170.25), (None, 10.0)]
+    df = spark.createDataFrame(points, "latitude double, longitude double")
+    for to_radians in (False, True):
+        got = {(r["latitude"], r["longitude"]): (r["x"], r["y"], r["z"])
+               for r in scaling.sphere_embedding(df, to_radians=to_radians).collect()}
+        for lat, lon in points:
+            if lat is None:
+                assert got[(lat, lon)] == (None, None, None)
+                continue
+            la, lo = (np.radians(lat), np.radians(lon)) if to_radians else (lat, lon)
+            want = ((np.cos(la) * np.cos(lo) + 1) / 2, (np.cos(la) * np.sin(lo) + 1) / 2, (np.sin(la) + 1) / 2)
+            assert np.allclose(got[(lat, lon)], want, rtol=1e-12, atol=1e-12)
+
+
+def test_anomaly_to_absolute(spark):
+    series = spark.createDataFrame(
+        [("A", 1.0, None), ("A", -0.5, 0.25), ("B", 2.0, 1.0), ("C", 1.0, 1.0)],
+        "country string, monthly double, annual double")
+    # B has a null baseline; C has none at all.
+    baselines = spark.createDataFrame([("A", 10.0), ("B", None)], "country string, baseline double")
+    out = scaling.anomaly_to_absolute(series, baselines, "country", ["monthly", "annual"])
+    assert out.columns == ["country", "monthly", "annual"]
+    assert sorted(rows(out), key=repr) == sorted([("A", 11.0, None), ("A", 9.5, 10.25), ("B", None, None)], key=repr)
+
+
+def test_split_sink_writes_one_folder_per_split(spark, tmp_path):
+    df = spark.createDataFrame(
+        [("train", "A", 1), ("train", "B", 2), ("test", "A", 3), (None, "C", 4)],
+        "split string, country string, n int")
+    for fmt in ("parquet", "csv"):
+        path = str(tmp_path / fmt)
+        files.split_sink(df, path, fmt, order_by=["country", "n"])
+        assert sorted(p.name for p in (tmp_path / fmt).iterdir() if p.is_dir()) == ["split=test", "split=train"]
+        back = (spark.read.parquet(path) if fmt == "parquet"
+                else spark.read.option("header", True).schema("country string, n int, split string").csv(path))
+        assert rows(back.select("split", "country", "n"), "n") == [("train", "A", 1), ("train", "B", 2), ("test", "A", 3)]
