@@ -79,14 +79,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Columns that spread a narrowly read series scan: one version of one
+# file-month, so exact repeats land together and the map-side aggregates
+# that follow still combine them.
+SERIES_SPREAD_KEYS = ["file_name", "year", "month", "loaded_at"]
+
+
+def is_narrow_scan(df: DataFrame) -> bool:
+    """Whether a scan arrives in fewer partitions than the session has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_narrow_scan(df: DataFrame, keys: list[str], narrow: bool | None = None) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer partitions than the session has cores.
+
+    Parquet is split by row group, so a table stored as a few very large row
+    groups is read by a few tasks, and the map-side aggregates after the scan
+    would run in those few tasks while the other cores wait.  Such a scan is
+    hash partitioned on ``keys`` into one partition per core.  A large table
+    arrives in many partitions and is returned unchanged, with no extra
+    shuffle.  Filters on the result still reach the Parquet reader.
+    ``narrow`` passes a decision already taken for the same scan.
+    """
+    if not (is_narrow_scan(df) if narrow is None else narrow):
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 class ClimateTables:
-    """Lazy access to the seven input tables of one data folder."""
+    """Lazy access to the seven input tables of one data folder.
+
+    The delivered series is the one table that grows with the deliveries;
+    its scan is spread over all cores when it arrives in only a few
+    partitions (see :func:`spread_narrow_scan`).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._narrow: bool | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name != "anomaly_series":
+            return df
+        if self._narrow is None:
+            self._narrow = is_narrow_scan(df)
+        return spread_narrow_scan(df, SERIES_SPREAD_KEYS, self._narrow)

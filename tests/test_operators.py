@@ -285,3 +285,14 @@ def test_split_sink_writes_one_folder_per_split(spark, tmp_path):
         back = (spark.read.parquet(path) if fmt == "parquet"
                 else spark.read.option("header", True).schema("country string, n int, split string").csv(path))
         assert rows(back.select("split", "country", "n"), "n") == [("train", "A", 1), ("train", "B", 2), ("test", "A", 3)]
+
+
+def test_spread_narrow_scan_keeps_rows_and_filters(spark, data_root):
+    from panelcast.sources.tables import SERIES_SPREAD_KEYS, read_table, spread_narrow_scan
+    raw = read_table(spark, f"{data_root}/odd", "anomaly_series")
+    spread = spread_narrow_scan(raw, SERIES_SPREAD_KEYS, narrow=True)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, raw.collect()))
+    assert spread_narrow_scan(raw, SERIES_SPREAD_KEYS, narrow=False) is raw
+    plan = spread.where(F.col("month") == 1)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(month), EqualTo(month,1)]" in plan
