@@ -17,6 +17,7 @@ JOBS = {
     "manifest_without_series": series.manifest_without_series,
     "series_coverage": series.series_coverage,
     "delivery_lateness": series.delivery_lateness,
+    "panel_change_log": series.panel_change_log,
     "series_upsert_merge": deliveries.series_upsert_merge,
     "series_stream_upsert": deliveries.series_stream_upsert,
     "stream_delivery_counts": deliveries.stream_delivery_counts,

@@ -269,6 +269,47 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.min(lag).alias("newest_lag")))
 
 
+def panel_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refresh of the panel, the territory-months it changed and by how much.
+
+    Every delivery load time is a refresh: the rows it carries become the
+    current values of their territory-months, because the newest load wins.
+    For each manifest territory the log lists every month whose monthly or
+    annual value a refresh changed, with the value it replaced and the new
+    one as absolute temperatures (as they appear in the panel), and the
+    change in degrees.  A month's first delivery is not a change, and a
+    redelivery with equal values is not listed, so consumers can apply
+    refreshes incrementally instead of rereading the whole panel.
+
+    Versions are first reduced per (territory-month, load time) by a partial
+    aggregate, which also removes exact repeats; the window that pairs each
+    version with the one before it then holds one row per delivery of one
+    month, a group bounded by the number of deliveries.
+    """
+    t = ClimateTables(spark, data_dir)
+    tagged = valid_rows(t.anomaly_series).withColumn("territory", territory_of_file("file_name"))
+    keys = ["territory", "year", "month"]
+    per_load = latest_per_key(tagged, [*keys, "loaded_at"], ["monthly", "annual"], carry=SERIES_VALUES[2:])
+    in_order = Window.partitionBy(*keys).orderBy("loaded_at")
+    paired = per_load.select(
+        *keys, "loaded_at", "monthly", "annual",
+        F.lag("loaded_at").over(in_order).alias("_previous_load"),
+        F.lag("monthly").over(in_order).alias("_previous_monthly"),
+        F.lag("annual").over(in_order).alias("_previous_annual"))
+    changed = paired.where(F.col("_previous_load").isNotNull()
+                           & ~(F.col("monthly").eqNullSafe(F.col("_previous_monthly"))
+                               & F.col("annual").eqNullSafe(F.col("_previous_annual"))))
+    names = manifest_by_name(t.territory_manifest, with_ids=False).select("country", "baseline")
+    base = F.col("baseline")
+    return (changed.join(names, changed["territory"] == names["country"])
+                   .select(F.col("loaded_at").alias("refreshed_at"), "country", "year", "month",
+                           (F.col("_previous_monthly") + base).alias("previous_monthly"),
+                           (F.col("monthly") + base).alias("monthly"),
+                           (F.col("monthly") - F.col("_previous_monthly")).alias("change"),
+                           (F.col("_previous_annual") + base).alias("previous_annual"),
+                           (F.col("annual") + base).alias("annual")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the input tables registered as views)
 # used by the tests to check the jobs above row for row.
@@ -414,3 +455,28 @@ SELECT file_name, loaded_at, count(*) AS months,
        min(lag) AS newest_lag
 FROM tagged GROUP BY file_name, loaded_at
 """
+
+PANEL_CHANGE_LOG_SQL = f"""
+WITH {CURRENT_SERIES_SQL_CTE},
+per_load AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY territory, year, month, loaded_at
+            ORDER BY monthly DESC NULLS LAST, annual DESC NULLS LAST) AS rn
+        FROM valid_series)
+    WHERE rn = 1),
+paired AS (
+    SELECT territory, year, month, loaded_at, monthly, annual,
+           lag(loaded_at) OVER w AS previous_load,
+           lag(monthly) OVER w AS previous_monthly,
+           lag(annual) OVER w AS previous_annual
+    FROM per_load
+    WINDOW w AS (PARTITION BY territory, year, month ORDER BY loaded_at))
+SELECT p.loaded_at AS refreshed_at, m.country, p.year, p.month,
+       p.previous_monthly + m.baseline AS previous_monthly, p.monthly + m.baseline AS monthly,
+       p.monthly - p.previous_monthly AS change,
+       p.previous_annual + m.baseline AS previous_annual, p.annual + m.baseline AS annual
+FROM paired p JOIN manifest_first m ON p.territory = m.country
+WHERE p.previous_load IS NOT NULL
+  AND (p.monthly IS DISTINCT FROM p.previous_monthly OR p.annual IS DISTINCT FROM p.previous_annual)
+"""

@@ -10,7 +10,8 @@ from panelcast.streaming import deliveries
 
 JOBS = {
     series: ["manifest_ordinals", "series_quarantine", "series_ingest", "absolute_temperatures", "load_audit",
-             "revision_diff", "orphan_series_files", "manifest_without_series", "series_coverage", "delivery_lateness"],
+             "revision_diff", "orphan_series_files", "manifest_without_series", "series_coverage", "delivery_lateness",
+             "panel_change_log"],
     indicators: ["gdp_long", "population_long", "yearly_indicators", "gdp_fill_min", "co2_key_conflicts",
                  "co2_cumulative", "emissions_rank_by_year", "top_emitters_share", "emissions_per_capita",
                  "population_density", "gdp_growth", "indicator_coverage", "cogroup_emissions_population",
