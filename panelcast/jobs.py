@@ -85,5 +85,6 @@ JOBS = {
     "forecast_report": forecasting.forecast_report,
     "test_split_report": forecasting.test_split_report,
     "forecast_error_by_territory": forecasting.forecast_error_by_territory,
+    "forecast_by_horizon": forecasting.forecast_by_horizon,
     "train_and_evaluate_from_splits": forecasting.train_and_evaluate_from_splits,
 }

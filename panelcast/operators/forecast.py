@@ -18,12 +18,13 @@ epochs bring no new lowest validation loss, keeping the last weights.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,3 +231,41 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
     data.unpersist()
     return ForecastModel(np.asarray(theta), shape.inputs, shape.units,
                          settings={**settings.__dict__, "shards": shards}, history=history)
+
+
+def recursive_forecast(model: ForecastModel, frame: DataFrame, features: Sequence[str], target: str,
+                       by: Sequence[str], order: Sequence[str], horizon: int) -> DataFrame:
+    """Forecast up to ``horizon`` rows ahead from every row of ``frame``.
+
+    From a row's inputs the model predicts the next row's ``target``; for
+    the step after, that prediction replaces ``target`` among the next
+    row's inputs, while the other inputs are the next row's own values, and
+    so on.  The inputs of the next ``horizon - 1`` rows come from lead
+    windows partitioned by ``by`` (one entity's series, a group bounded by
+    the calendar), so every row carries its own path and the recursion runs
+    row by row in an Arrow-batched pandas UDF; no group is ever gathered.
+
+    Adds ``forecast`` (the ``horizon`` predictions) and ``actual`` (the next
+    ``horizon`` values of ``target``); both are null past the end of the
+    series.
+    """
+    features = list(features)
+    w = Window.partitionBy(*by).orderBy(*order)
+    nan = F.lit(float("nan"))
+    path = [F.coalesce((F.col(c) if k == 0 else F.lead(c, k).over(w)).cast("double"), nan)
+            for k in range(horizon) for c in features]
+    actual = F.array(*[F.lead(target, k).over(w).cast("double") for k in range(1, horizon + 1)])
+    theta, shape, slot = model.theta.copy(), model.shape, features.index(target)
+
+    def run(paths: pd.Series) -> pd.Series:
+        x = np.vstack(paths.to_numpy()).reshape(len(paths), horizon, shape.inputs)
+        out = np.empty((len(paths), horizon))
+        for k in range(horizon):
+            step = x[:, k, :].copy()
+            if k:
+                step[:, slot] = out[:, k - 1]
+            out[:, k] = predict(theta, step, shape)
+        return pd.Series(list(out))
+
+    forecast = F.pandas_udf(run, T.ArrayType(T.DoubleType()))
+    return frame.select("*", forecast(F.array(*path)).alias("forecast"), actual.alias("actual"))
