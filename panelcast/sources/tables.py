@@ -86,8 +86,15 @@ SERIES_SPREAD_KEYS = ["file_name", "year", "month", "loaded_at"]
 
 
 def is_narrow_scan(df: DataFrame) -> bool:
-    """Whether a scan arrives in fewer partitions than the session has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan arrives in fewer partitions than the session has cores.
+
+    Sessions that expose no partition count (Spark Connect) answer no, so
+    the scan is left as it is.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def spread_narrow_scan(df: DataFrame, keys: list[str], narrow: bool | None = None) -> DataFrame:
