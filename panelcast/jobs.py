@@ -86,5 +86,6 @@ JOBS = {
     "test_split_report": forecasting.test_split_report,
     "forecast_error_by_territory": forecasting.forecast_error_by_territory,
     "forecast_by_horizon": forecasting.forecast_by_horizon,
+    "forecast_intervals": forecasting.forecast_intervals,
     "train_and_evaluate_from_splits": forecasting.train_and_evaluate_from_splits,
 }
