@@ -87,5 +87,6 @@ JOBS = {
     "forecast_error_by_territory": forecasting.forecast_error_by_territory,
     "forecast_by_horizon": forecasting.forecast_by_horizon,
     "forecast_intervals": forecasting.forecast_intervals,
+    "forecast_interval_coverage": forecasting.forecast_interval_coverage,
     "train_and_evaluate_from_splits": forecasting.train_and_evaluate_from_splits,
 }
