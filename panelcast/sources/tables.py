@@ -8,6 +8,7 @@ prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -93,7 +94,7 @@ def is_narrow_scan(df: DataFrame) -> bool:
     """
     try:
         return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
+    except PySparkNotImplementedError:
         return False
 
 
