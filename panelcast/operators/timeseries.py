@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record position within the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -26,9 +28,14 @@ def entity_ordinal(df: DataFrame, order: str, id_col: str = "country_id",
     per-partition counts (one row per partition, a bound set by the
     partition count, not by the data) are turned into offsets and broadcast
     back.  Equal ``order`` values get consecutive numbers.
+
+    The sorted rows are checkpointed before they are numbered: the counts and
+    the rows must see the same partitions, and a range partitioning that is
+    computed twice may be cut and coalesced differently each time.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, order) if partitions else df.repartitionByRange(order)
-    ranged = ranged.sortWithinPartitions(order)
+    ranged = ranged.sortWithinPartitions(order).checkpoint()
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_rid", _POSITION_BITS).alias("_part"),

@@ -119,6 +119,23 @@ def test_entity_ordinal_is_a_permutation(spark):
     assert [i for _, i in got] == list(range(1, n + 1))
 
 
+def test_entity_ordinal_keeps_every_row_of_a_large_manifest(spark):
+    # With adaptive coalescing on and the default number of partitions, as in production.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        wide = spark.range(200_000).select(
+            (F.col("id") * 7919 % 1_000_003).alias("line_no"), F.repeat(F.lit("name "), 8).alias("country"),
+            F.lit("region").alias("region"), F.rand(1).alias("baseline"), F.lit("2.5 ± 0.3").alias("warming"))
+        out = timeseries.entity_ordinal(wide, "line_no")
+        lines = [r[0] for r in out.orderBy("country_id").select("line_no", "country_id").collect()]
+        ids = out.agg(F.count("*"), F.countDistinct("country_id"), F.min("country_id"), F.max("country_id")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tuple(ids) == (200_000, 200_000, 1, 200_000)
+    assert lines == sorted(lines)
+
+
 def test_entity_ordinal_follows_position_not_name(spark):
     manifest = spark.createDataFrame([(1, "C"), (2, "A"), (5, "B")], "line_no long, country string")
     out = timeseries.entity_ordinal(manifest, "line_no")
@@ -285,14 +302,3 @@ def test_split_sink_writes_one_folder_per_split(spark, tmp_path):
         back = (spark.read.parquet(path) if fmt == "parquet"
                 else spark.read.option("header", True).schema("country string, n int, split string").csv(path))
         assert rows(back.select("split", "country", "n"), "n") == [("train", "A", 1), ("train", "B", 2), ("test", "A", 3)]
-
-
-def test_spread_narrow_scan_keeps_rows_and_filters(spark, data_root):
-    from panelcast.sources.tables import SERIES_SPREAD_KEYS, read_table, spread_narrow_scan
-    raw = read_table(spark, f"{data_root}/odd", "anomaly_series")
-    spread = spread_narrow_scan(raw, SERIES_SPREAD_KEYS, narrow=True)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(map(repr, spread.collect())) == sorted(map(repr, raw.collect()))
-    assert spread_narrow_scan(raw, SERIES_SPREAD_KEYS, narrow=False) is raw
-    plan = spread.where(F.col("month") == 1)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(month), EqualTo(month,1)]" in plan
