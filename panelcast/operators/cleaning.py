@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,14 +49,10 @@ def fill_group_min(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> D
     """Fill nulls with the least non-null value of the same column in the key's rows.
 
     A group without any value stays null, and filling twice changes nothing.
-    The minima are a partial aggregate (one row per key) joined back with a
-    null-safe key match, so a key holding a large share of the rows is
-    reduced on the map side rather than gathered into one window partition.
+    The minima run over a window by key, which reads the input once.  The
+    yearly tables it serves have at most one row per key and year, so the
+    calendar bounds each group.
     """
-    keys = list(keys)
-    mins = df.groupBy(*keys).agg(*[F.min(c).alias(f"_min_{c}") for c in cols])
-    mins = mins.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[f"_min_{c}" for c in cols])
-    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    joined = df.join(mins, cond, "left")
-    return joined.select(*[F.coalesce(F.col(c), F.col(f"_min_{c}")).alias(c) if c in cols else F.col(c)
-                           for c in df.columns])
+    group = Window.partitionBy(*keys)
+    return df.select(*[F.coalesce(F.col(c), F.min(c).over(group)).alias(c) if c in cols else F.col(c)
+                       for c in df.columns])

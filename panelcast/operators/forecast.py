@@ -53,7 +53,9 @@ class TrainingSettings:
     patience: int = 10
     seed: int = 0
     learning_rate: float = LEARNING_RATE
-    shards: int | None = None
+    # Weights are averaged over this many shards, so it is part of the model:
+    # the same number gives the same weights on any machine.
+    shards: int = 8
 
 
 @dataclass
@@ -197,7 +199,7 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
     """Fit the forecaster on one split of the samples, stopping early on another."""
     settings = settings or TrainingSettings()
     spark = samples.sparkSession
-    shards = settings.shards or spark.sparkContext.defaultParallelism
+    shards = settings.shards
     shape = Shape(settings.inputs, settings.units)
     data = prepare_shards(samples, shards, shape.inputs, train_split, validation_split)
 
