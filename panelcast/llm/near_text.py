@@ -5,7 +5,7 @@ A table key combines one signature of each, so ``ROWS**2`` tables cost only
 ``2 * ROWS`` signatures: about a square root of the hashing that independent
 tables would need.  Texts that share a key are compared through a hub of their
 bucket instead of pairwise.  Later rounds pick other hubs for the buckets that
-still hold several components, until two rounds in a row link nothing new.
+still hold several components, until a round links nothing new.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ ROWS = 10
 MINIMA = 2
 PERCENT = 75
 
-_SKETCH = "id bigint, n_shingles bigint, node binary, left array<bigint>, right array<bigint>"
+_SKETCH = "id bigint, n_shingles bigint, name binary, left array<bigint>, right array<bigint>"
 
 
 def _names(sets: np.ndarray, first: np.ndarray) -> list[bytes | None]:
@@ -69,7 +69,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(np.diff(first)), pa.array(_names(sets, first), pa.binary()),
                  _lists(signed[:, :ROWS], present), _lists(signed[:, ROWS:], present)],
-                ["id", "n_shingles", "node", "left", "right"])
+                ["id", "n_shingles", "name", "left", "right"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,34 +79,46 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_names(sets, first), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sets.view(np.int64)))],
-                ["node", "shingles"])
+                ["name", "shingles"])
 
 
-def _shared_keys(sketch: DataFrame) -> DataFrame:
+def _numbered(sketch: DataFrame) -> DataFrame:
+    """The different sets, each with its signatures and a number that stands for it from here on."""
+    return (sketch.where("name is not null").groupBy("name")
+            .agg(F.first("left").alias("left"), F.first("right").alias("right"))
+            .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+
+
+def _shared_keys(nodes: DataFrame) -> DataFrame:
     """(key, node) of the table keys that at least two different sets share."""
-    nodes = sketch.where("node is not null").groupBy("node").agg(
-        F.first("left").alias("left"), F.first("right").alias("right"))
+    # One exchange by key serves both the count and the join.
     keys = (nodes.select("node", "right", F.posexplode("left").alias("i", "a"))
             .select("node", "i", "a", F.posexplode("right").alias("j", "b"))
-            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "node"))
+            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "node").repartition("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     return keys.join(shared, "key")
 
 
-def _hub_pairs(shared: DataFrame, labels: DataFrame | None, attempt: int) -> DataFrame:
-    """Pair each member of a bucket with the bucket's hub, unless both are known to be connected."""
+def _hub_pairs(shared: DataFrame, labels: DataFrame | None, tested: DataFrame | None, attempt: int) -> DataFrame:
+    """Pair each set with the hubs of its buckets.
+
+    Hubs known to be connected to it and pairs ``tested`` before are left out.
+    """
     if labels is None:
         members = shared.withColumn("component", F.col("node"))
     else:
         members = (shared.join(labels, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
-    order = F.struct(F.xxhash64("node", F.lit(attempt)), "node", "component")
+    order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "component")
     hubs = members.groupBy("key").agg(F.min(order).alias("hub"), F.min("component").alias("low"),
                                       F.max("component").alias("high"))
     hubs = hubs.where("low != high").select("key", "hub")
-    return (members.join(hubs, "key").where(F.col("component") != F.col("hub.component"))
-            .select(F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high"))
-            .distinct())
+    met = (members.join(hubs, "key").where(F.col("component") != F.col("hub.component"))
+           .select(F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high"))
+           .distinct())
+    if tested is not None:
+        met = met.join(tested, ["low", "high"], "left_anti")
+    return met
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,36 +145,33 @@ def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text"))
     sketch = texts.mapInArrow(_sketch, _SKETCH).checkpoint()
-    shared = _shared_keys(sketch).checkpoint()
+    nodes = _numbered(sketch)
+    shared = _shared_keys(nodes).checkpoint()
 
-    wanted = sketch.join(shared.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.groupBy("node").agg(F.min("id").alias("wanted")).select("wanted").distinct()
+    active = nodes.select("name", "node").join(shared.select("node").distinct(), "node", "left_semi")
+    wanted = (sketch.join(active, "name").groupBy("node").agg(F.min("id").alias("wanted"))
+              .select("wanted").distinct())
     sets = (texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-            .mapInArrow(_full_sets, "node binary, shingles array<bigint>")
-            .dropDuplicates(["node"]).checkpoint())
+            .mapInArrow(_full_sets, "name binary, shingles array<bigint>")
+            .dropDuplicates(["name"]).join(active, "name").select("node", "shingles").checkpoint())
 
     links = tested = labels = None
-    attempt = barren = 0
-    while barren < 2:
-        pairs = _hub_pairs(shared, labels, attempt)
-        if tested is not None:
-            pairs = pairs.join(tested, ["low", "high"], "left_anti")
-        pairs = pairs.checkpoint()
+    attempt = 0
+    while True:
+        pairs = _hub_pairs(shared, labels, tested, attempt).checkpoint()
         if pairs.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
         attempt += 1
         found = _confirmed(pairs, sets, percent).checkpoint()
         if found.isEmpty():
-            barren += 1
-            continue
-        barren = 0
+            break
         links = found if links is None else links.union(found)
         labels = connected_components(links, "low", "high")
 
-    named = sketch.select("id", "n_shingles", "node")
+    named = sketch.select("id", "n_shingles", "name").join(nodes.select("name", "node"), "name", "left")
     named = (named.join(labels, "node", "left") if labels is not None
-             else named.withColumn("component", F.lit(None).cast("binary")))
+             else named.withColumn("component", F.lit(None).cast("bigint")))
     named = named.withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     alone = F.col("component").isNull()
