@@ -60,7 +60,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Repeated rows get the same number of copies.  An empty table gives no rows.
     """
     added = ("size", "source_size", "target", "copies", "taken")
-    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]).alias("doc"),
+    kept = [c for c in docs.columns if c.lower() not in added]
+    # Plain columns under names of their own: what the caller doesn't use isn't shuffled.
+    sized = docs.select(*[F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(kept)],
                         docs[source_column].alias("key"), word_count(docs[text_column]).alias("size"),
                         F.xxhash64(docs[id_column], F.lit(seed)).alias("draw"))
     sizes = sized.groupBy(F.col("key").alias("source")).agg(F.sum("size").alias("source_size"))
@@ -70,7 +72,8 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     copies = F.least(F.lit(MOST_COPIES), F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("int"))
     return (mixed.withColumn("rate", rate)
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("int"))
-            .select("doc.*", "size", "source_size", "target", "copies",
+            .select(*[F.col(f"in_{i}").alias(c) for i, c in enumerate(kept)],
+                    "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
