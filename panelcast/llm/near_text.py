@@ -3,9 +3,10 @@
 Two small collections of ``ROWS`` short signatures each are computed per text.
 A table key combines one signature of each, so ``ROWS**2`` tables cost only
 ``2 * ROWS`` signatures: about a square root of the hashing that independent
-tables would need.  Texts that share a key are compared through a hub of their
-bucket instead of pairwise.  Later rounds pick other hubs for the buckets that
-still hold several components, until a round links nothing new.
+tables would need.  Texts that share a key are first compared with the hub of
+their bucket, the member that shares most keys with others; that links nearly
+all of a large family.  Of the other pairs in a bucket, only those are compared
+that are not connected yet and whose overlaps with the hub allow a link.
 """
 
 from __future__ import annotations
@@ -89,46 +90,70 @@ def _numbered(sketch: DataFrame) -> DataFrame:
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
 
-def _shared_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node) of the table keys that at least two different sets share."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(key, node, hub) for the table keys that at least two different sets share."""
     # One exchange by key serves both the count and the join.
     keys = (nodes.select("node", "right", F.posexplode("left").alias("i", "a"))
             .select("node", "i", "a", F.posexplode("right").alias("j", "b"))
             .select(F.xxhash64("i", "j", "a", "b").alias("key"), "node").repartition("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return keys.join(shared, "key")
+    sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = keys.join(sizes, "key").checkpoint()
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = (shared.join(company, "node").groupBy("key")
+            .agg(F.max(F.struct("company", "node")).alias("hub")).select("key", F.col("hub.node").alias("hub")))
+    return shared.select("key", "node").join(hubs, "key").checkpoint()
 
 
-def _hub_pairs(shared: DataFrame, labels: DataFrame | None, tested: DataFrame | None, attempt: int) -> DataFrame:
-    """Pair each set with the hubs of its buckets.
-
-    Hubs known to be connected to it and pairs ``tested`` before are left out.
-    """
-    if labels is None:
-        members = shared.withColumn("component", F.col("node"))
-    else:
-        members = (shared.join(labels, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
-    order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "component")
-    hubs = members.groupBy("key").agg(F.min(order).alias("hub"), F.min("component").alias("low"),
-                                      F.max("component").alias("high"))
-    hubs = hubs.where("low != high").select("key", "hub")
-    met = (members.join(hubs, "key").where(F.col("component") != F.col("hub.component"))
-           .select(F.least("node", "hub.node").alias("low"), F.greatest("node", "hub.node").alias("high"))
-           .distinct())
-    if tested is not None:
-        met = met.join(tested, ["low", "high"], "left_anti")
-    return met
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add to each pair how many shingles ``both`` sets hold and whether that makes a ``link``."""
     one = sets.select(F.col("node").alias("low"), F.col("shingles").alias("a"))
     two = sets.select(F.col("node").alias("high"), F.col("shingles").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    either = F.size("a") + F.size("b") - both
     return (pairs.join(one, "low").join(two, "high")
-            .where(100 * both >= percent * either).select("low", "high"))
+            .select("low", "high", F.size(F.array_intersect("a", "b")).alias("both"),
+                    (F.size("a") + F.size("b")).alias("sizes"))
+            .withColumn("link", 100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))))
+
+
+def _pairs_left(members: DataFrame, sets: DataFrame, tested: DataFrame, labels: DataFrame,
+                percent: int) -> DataFrame:
+    """The pairs of a bucket, its hub aside, that are not connected but may still be similar enough.
+
+    What two sets share lies inside the hub's set or outside it.  Each part is
+    at most the smaller of the two sets' own parts, not counting shingles that
+    no other set has.  Pairs that this bound rules out are never formed.
+    """
+    labelled = (members.join(labels, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    open_buckets = (labelled.groupBy("key")
+                    .agg(F.count("*").alias("n"), F.min("component").alias("least"),
+                         F.max("component").alias("most"),
+                         F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).alias("main"))
+                    .where("n > 2 and least != most").select("key", "main"))
+    rows = labelled.join(open_buckets, "key").checkpoint()
+
+    owners = (rows.select("node").distinct().join(sets, "node")
+              .select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    lone = (owners.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+            .where("n = 1").groupBy("node").agg(F.count("*").alias("lone")))
+    sizes = (rows.select("node").distinct().join(sets.select("node", F.size("shingles").alias("size")), "node")
+             .join(lone, "node", "left")
+             .select("node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+             .where(100 * F.col("common") >= percent * F.col("size")))
+    inside = tested.select("low", "high", F.col("both").alias("inside"))
+    rows = (rows.where("node != hub").join(sizes, "node")
+            .withColumn("low", F.least("node", "hub")).withColumn("high", F.greatest("node", "hub"))
+            .join(inside, ["low", "high"])
+            .select("key", "node", "component", "main", "size", "inside",
+                    (F.col("common") - F.col("inside")).alias("outside")).checkpoint())
+
+    one, two = rows.where("component != main").alias("one"), rows.alias("two")
+    most = F.least("one.inside", "two.inside") + F.least("one.outside", "two.outside")
+    once = (F.col("two.component") == F.col("two.main")) | (F.col("one.node") < F.col("two.node"))
+    return (one.join(two, (F.col("one.key") == F.col("two.key")) & once
+                     & (F.col("one.component") != F.col("two.component"))
+                     & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most)))
+            .select(F.least("one.node", "two.node").alias("low"), F.greatest("one.node", "two.node").alias("high"))
+            .distinct())
 
 
 def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -146,33 +171,26 @@ def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text"))
     sketch = texts.mapInArrow(_sketch, _SKETCH).checkpoint()
     nodes = _numbered(sketch)
-    shared = _shared_keys(nodes).checkpoint()
+    members = _bucket_members(nodes)
 
-    active = nodes.select("name", "node").join(shared.select("node").distinct(), "node", "left_semi")
+    active = nodes.select("name", "node").join(members.select("node").distinct(), "node", "left_semi")
     wanted = (sketch.join(active, "name").groupBy("node").agg(F.min("id").alias("wanted"))
               .select("wanted").distinct())
     sets = (texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
             .mapInArrow(_full_sets, "name binary, shingles array<bigint>")
             .dropDuplicates(["name"]).join(active, "name").select("node", "shingles").checkpoint())
 
-    links = tested = labels = None
-    attempt = 0
-    while True:
-        pairs = _hub_pairs(shared, labels, tested, attempt).checkpoint()
-        if pairs.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        attempt += 1
-        found = _confirmed(pairs, sets, percent).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, "low", "high")
+    with_hub = (members.where("node != hub")
+                .select(F.least("node", "hub").alias("low"), F.greatest("node", "hub").alias("high")).distinct())
+    tested = _overlaps(with_hub, sets, percent).checkpoint()
+    links = tested.where("link").select("low", "high")
+    labels = connected_components(links, "low", "high")
+    more = _overlaps(_pairs_left(members, sets, tested, labels, percent), sets, percent).where("link").checkpoint()
+    if not more.isEmpty():
+        labels = connected_components(links.union(more.select("low", "high")), "low", "high")
 
     named = sketch.select("id", "n_shingles", "name").join(nodes.select("name", "node"), "name", "left")
-    named = (named.join(labels, "node", "left") if labels is not None
-             else named.withColumn("component", F.lit(None).cast("bigint")))
-    named = named.withColumn("component", F.coalesce("component", "node"))
+    named = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     alone = F.col("component").isNull()
     return (named.join(smallest.where("component is not null"), "component", "left")
