@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -91,17 +91,21 @@ def _numbered(sketch: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """(key, node, hub) for the table keys that at least two different sets share."""
+    """(key, node, hub) for the table keys that at least two different sets share.
+
+    The last seven bits of a key tell which two signatures it combines.
+    """
     # One exchange by key serves both the count and the join.
     keys = (nodes.select("node", "right", F.posexplode("left").alias("i", "a"))
             .select("node", "i", "a", F.posexplode("right").alias("j", "b"))
-            .select(F.xxhash64("i", "j", "a", "b").alias("key"), "node").repartition("key"))
+            .select(F.shiftleft(F.xxhash64("a", "b"), 7).bitwiseOR(F.col("i") * ROWS + F.col("j")).alias("key"),
+                    "node").repartition("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = keys.join(sizes, "key").checkpoint()
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     hubs = (shared.join(company, "node").groupBy("key")
             .agg(F.max(F.struct("company", "node")).alias("hub")).select("key", F.col("hub.node").alias("hub")))
-    return shared.select("key", "node").join(hubs, "key").checkpoint()
+    return shared.drop("n").join(hubs, "key").checkpoint()
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -114,13 +118,19 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("link", 100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))))
 
 
-def _pairs_left(members: DataFrame, sets: DataFrame, tested: DataFrame, labels: DataFrame,
+def _short(signatures: str, count: Column) -> Column:
+    """The first ``count`` signatures, cut to 31 bits."""
+    return F.transform(F.slice(signatures, 1, count.cast("int")), lambda s: s.bitwiseAND(0x7FFFFFFF).cast("int"))
+
+
+def _pairs_left(members: DataFrame, nodes: DataFrame, sets: DataFrame, tested: DataFrame, labels: DataFrame,
                 percent: int) -> DataFrame:
     """The pairs of a bucket, its hub aside, that are not connected but may still be similar enough.
 
     What two sets share lies inside the hub's set or outside it.  Each part is
     at most the smaller of the two sets' own parts, not counting shingles that
-    no other set has.  Pairs that this bound rules out are never formed.
+    no other set has.  Pairs that this bound rules out are never formed, and a
+    pair with several keys in common is formed only for the first of them.
     """
     labelled = (members.join(labels, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
@@ -142,16 +152,19 @@ def _pairs_left(members: DataFrame, sets: DataFrame, tested: DataFrame, labels:
     inside = tested.select("low", "high", F.col("both").alias("inside"))
     rows = (rows.where("node != hub").join(sizes, "node")
             .withColumn("low", F.least("node", "hub")).withColumn("high", F.greatest("node", "hub"))
-            .join(inside, ["low", "high"])
-            .select("key", "node", "component", "main", "size", "inside",
+            .join(inside, ["low", "high"]).join(nodes, "node")
+            .withColumn("table", F.col("key").bitwiseAND(127).cast("int"))
+            .select("key", _short("left", F.floor(F.col("table") / ROWS)).alias("left"),
+                    _short("right", F.col("table") % ROWS).alias("right"), "node", "component", "main", "size", "inside",
                     (F.col("common") - F.col("inside")).alias("outside")).checkpoint())
 
     one, two = rows.where("component != main").alias("one"), rows.alias("two")
     most = F.least("one.inside", "two.inside") + F.least("one.outside", "two.outside")
-    once = (F.col("two.component") == F.col("two.main")) | (F.col("one.node") < F.col("two.node"))
-    return (one.join(two, (F.col("one.key") == F.col("two.key")) & once
+    once = (((F.col("two.component") == F.col("two.main")) | (F.col("one.node") < F.col("two.node")))
+            & ~F.arrays_overlap("one.left", "two.left") & ~F.arrays_overlap("one.right", "two.right"))
+    return (one.join(two, (F.col("one.key") == F.col("two.key"))
                      & (F.col("one.component") != F.col("two.component"))
-                     & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most)))
+                     & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most)) & once)
             .select(F.least("one.node", "two.node").alias("low"), F.greatest("one.node", "two.node").alias("high"))
             .distinct())
 
@@ -185,7 +198,8 @@ def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column
     tested = _overlaps(with_hub, sets, percent).checkpoint()
     links = tested.where("link").select("low", "high")
     labels = connected_components(links, "low", "high")
-    more = _overlaps(_pairs_left(members, sets, tested, labels, percent), sets, percent).where("link").checkpoint()
+    left = _pairs_left(members, nodes, sets, tested, labels, percent)
+    more = _overlaps(left, sets, percent).where("link").checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more.select("low", "high")), "low", "high")
 
