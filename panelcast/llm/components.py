@@ -8,12 +8,36 @@ costs no more than its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import ensure_checkpoint_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, delete the shuffle files of each query as soon as it ends.
+
+    Jobs of many checkpointed steps never read them again, and would otherwise
+    hold them until the driver's next garbage collection.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select("high", "low").union(links.select(F.col("low").alias("high"),
                                                           F.col("high").alias("low")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import connected_components
+from panelcast.llm.components import connected_components, shuffle_files_freed
 from panelcast.llm.words import hash_words, mix, shingle_sets, slices
 from panelcast.session import ensure_checkpoint_dir
 
@@ -181,7 +181,12 @@ def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column
     has an id.  Other columns are ignored, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text"))
+    with shuffle_files_freed(docs.sparkSession):
+        return _grouped(docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text")),
+                        id_column, percent)
+
+
+def _grouped(texts: DataFrame, id_column: str, percent: int) -> DataFrame:
     sketch = texts.mapInArrow(_sketch, _SKETCH).checkpoint()
     nodes = _numbered(sketch)
     members = _bucket_members(nodes)
