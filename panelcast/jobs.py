@@ -85,6 +85,7 @@ JOBS = {
     "forecast_report": forecasting.forecast_report,
     "test_split_report": forecasting.test_split_report,
     "forecast_error_by_territory": forecasting.forecast_error_by_territory,
+    "seasonal_forecast_skill": forecasting.seasonal_forecast_skill,
     "forecast_by_horizon": forecasting.forecast_by_horizon,
     "forecast_intervals": forecasting.forecast_intervals,
     "forecast_interval_coverage": forecasting.forecast_interval_coverage,

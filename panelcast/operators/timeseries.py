@@ -49,6 +49,29 @@ def entity_ordinal(df: DataFrame, order: str, id_col: str = "country_id",
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col))
 
 
+def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank") -> DataFrame:
+    """Add the dense rank of ``value``, greatest first, within each ``group``, however large a group is.
+
+    The different values are range partitioned and stored, ranked inside each
+    partition, and shifted by what the partitions before hold of the group.
+    Equal values share a rank, nulls rank last, and a null group is a group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    levels = df.select(F.col(group).alias("_group"), F.col(value).alias("_value")).distinct()
+    levels = (levels.repartitionByRange(F.asc("_group"), F.desc("_value"))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (levels.groupBy("_group", "_part").agg(F.count("*").alias("_n"))
+               .select(F.col("_group").alias("_g"), F.col("_part").alias("_p"),
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    inside = F.row_number().over(Window.partitionBy("_group", "_part").orderBy(F.desc("_value")))
+    ranks = (levels.withColumn("_inside", inside)
+             .join(offsets, F.col("_group").eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p")))
+             .select("_group", "_value", (F.col("_offset") + F.col("_inside")).cast("int").alias(name)))
+    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value")))
+            .drop("_group", "_value"))
+
+
 def _window(by: Sequence[str], order: Sequence[str | Column]) -> Window:
     w = Window.orderBy(*order)
     return Window.partitionBy(*by).orderBy(*order) if by else w

@@ -15,7 +15,8 @@ from panelcast.operators.cleaning import distinct_rows, fill_group_min
 from panelcast.operators.joins import (cogroup_by_key, dimension_join, first_match_left_join,
                                        indicator_join)
 from panelcast.operators.reshape import sort_rows, union_all, unpivot_years
-from panelcast.session import fresh_work_dir, join_path
+from panelcast.operators.timeseries import dense_rank_within
+from panelcast.session import ensure_checkpoint_dir, fresh_work_dir, join_path
 from panelcast.sources.tables import GDP_YEARS, POPULATION_YEARS, ClimateTables, year_column
 
 INDICATOR_COLUMNS = ["country", "year", "annual_co2_emissions", "gdp", "population",
@@ -117,12 +118,13 @@ def co2_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emissions_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of territories by emissions within each year, with the share of the year's total."""
-    values = emissions_by_key(ClimateTables(spark, data_dir).co2_emissions)
-    by_year = Window.partitionBy("year")
-    return values.select(
-        "country", "year", "value",
-        F.dense_rank().over(by_year.orderBy(F.desc("value"))).alias("rank"),
-        (F.col("value") / F.nullif(F.sum("value").over(by_year), F.lit(0.0))).alias("share"))
+    ensure_checkpoint_dir(spark)
+    values = emissions_by_key(ClimateTables(spark, data_dir).co2_emissions).checkpoint()
+    totals = values.groupBy(F.col("year").alias("_year")).agg(F.sum("value").alias("_total"))
+    return (dense_rank_within(values, "year", "value")
+            .join(totals, F.col("year").eqNullSafe(F.col("_year")))
+            .select("country", "year", "value", "rank",
+                    (F.col("value") / F.nullif(F.col("_total"), F.lit(0.0))).alias("share")))
 
 
 def top_emitters_share(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -176,27 +176,23 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For file-months delivered more than once, the current value beside the one it replaced.
 
-    Versions are counted by a partial aggregate; the two newest versions come
-    from a ranked window with a limit, which Spark turns into a per-task
-    top-two before the shuffle, so a month revised very often never sends all
-    its versions to one task.
+    Rows are first reduced to one per version.  In load order, the newest
+    version's position is the number of versions, and the row before it is the
+    version it replaced, so one pass over the series gives all columns.
     """
-    series = ClimateTables(spark, data_dir).anomaly_series
     keys = ["file_name", "year", "month"]
-    versions = valid_rows(series).groupBy(*keys, "loaded_at").agg(F.max("monthly").alias("monthly"))
-    counts = versions.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") >= 2)
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("loaded_at"))
-    top_two = (versions.withColumn("_rank", F.row_number().over(newest_first))
-                       .where(F.col("_rank") <= 2)
-                       .groupBy(*keys).agg(
-                           F.max(F.when(F.col("_rank") == 2, F.col("loaded_at"))).alias("previous_loaded_at"),
-                           F.max(F.when(F.col("_rank") == 1, F.col("loaded_at"))).alias("current_loaded_at"),
-                           F.max(F.when(F.col("_rank") == 2, F.col("monthly"))).alias("previous_monthly"),
-                           F.max(F.when(F.col("_rank") == 1, F.col("monthly"))).alias("current_monthly")))
-    return (counts.join(top_two, keys)
-                  .select(*keys, "versions", "previous_loaded_at", "current_loaded_at", "previous_monthly",
-                          "current_monthly",
-                          (F.col("current_monthly") - F.col("previous_monthly")).alias("change")))
+    versions = (valid_rows(ClimateTables(spark, data_dir).anomaly_series)
+                .groupBy(*keys, "loaded_at").agg(F.max("monthly").alias("monthly")))
+    in_order = Window.partitionBy(*keys).orderBy("loaded_at")
+    return (versions.select(
+                *keys, F.row_number().over(in_order).cast("long").alias("versions"),
+                F.lag("loaded_at").over(in_order).alias("previous_loaded_at"),
+                F.col("loaded_at").alias("current_loaded_at"),
+                F.lag("monthly").over(in_order).alias("previous_monthly"),
+                F.col("monthly").alias("current_monthly"),
+                F.lead(F.lit(True)).over(in_order).alias("_replaced"))
+            .where(F.col("_replaced").isNull() & (F.col("versions") >= 2)).drop("_replaced")
+            .withColumn("change", F.col("current_monthly") - F.col("previous_monthly")))
 
 
 def orphan_series_files(spark: SparkSession, data_dir: str) -> DataFrame:

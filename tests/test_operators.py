@@ -302,3 +302,12 @@ def test_split_sink_writes_one_folder_per_split(spark, tmp_path):
         back = (spark.read.parquet(path) if fmt == "parquet"
                 else spark.read.option("header", True).schema("country string, n int, split string").csv(path))
         assert rows(back.select("split", "country", "n"), "n") == [("train", "A", 1), ("train", "B", 2), ("test", "A", 3)]
+
+
+def test_dense_rank_of_a_group_over_many_partitions(spark):
+    from panelcast.operators.timeseries import dense_rank_within
+    rows = [(None if i % 10 == 0 else i % 3 // 2, float(i * 7919 % 1500)) for i in range(4000)]
+    got = dense_rank_within(spark.createDataFrame(rows, "g int, v double").repartition(7), "g", "v").collect()
+    levels = {g: sorted({v for h, v in rows if h == g}, reverse=True) for g in (None, 0, 1)}
+    assert len(got) == len(rows)
+    assert all(levels[r["g"]][r["rank"] - 1] == r["v"] for r in got)

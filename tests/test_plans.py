@@ -15,6 +15,10 @@ def test_series_filters_are_pushed_to_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(month), IsNotNull(year)" in text
 
 
+def test_revisions_read_the_series_once(spark, data_root):
+    assert _plan(series.revision_diff(spark, os.path.join(data_root, "sf0.001"))).count("FileScan") == 1
+
+
 def test_core_jobs_run_without_python(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     from panelcast.sources.tables import ClimateTables
