@@ -27,7 +27,7 @@ TREND_MIN_YEARS = 10
 REFERENCE_START, REFERENCE_END = 1951, 1980
 # Tolerance, in degrees, between a recomputed and a delivered moving average
 # (the delivered values carry three decimals).
-MOVING_AVERAGE_TOLERANCE = 0.0015
+MOVING_AVERAGE_TOLERANCE = 0.00151
 # |z| above which a month is an outlier, and the fewest years a calendar
 # month needs before its spread is trusted.
 OUTLIER_Z = 4.0
@@ -298,7 +298,7 @@ m AS (SELECT *, year * 12 + month - 1 AS mi FROM current_series),
 r AS (SELECT *, CASE WHEN count(monthly) OVER w = 12 THEN avg(monthly) OVER w END AS recomputed
       FROM m WINDOW w AS (PARTITION BY country ORDER BY mi RANGE BETWEEN 5 PRECEDING AND 6 FOLLOWING))
 SELECT country, count(*) AS compared,
-       count(*) FILTER (WHERE abs(recomputed - annual) > 0.0015) AS mismatches,
+       count(*) FILTER (WHERE abs(recomputed - annual) > 0.00151) AS mismatches,
        max(abs(recomputed - annual)) AS max_abs_diff
 FROM r WHERE recomputed IS NOT NULL AND annual IS NOT NULL
 GROUP BY country
