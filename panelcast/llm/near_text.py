@@ -29,7 +29,7 @@ ROWS = 10
 MINIMA = 2
 PERCENT = 75
 
-_SKETCH = "id bigint, n_shingles bigint, name binary, left array<bigint>, right array<bigint>"
+_SKETCH = "id bigint, digest binary, n_shingles bigint, name binary, left array<bigint>, right array<bigint>"
 
 
 def _names(sets: np.ndarray, first: np.ndarray) -> list[bytes | None]:
@@ -68,9 +68,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets, first = shingle_sets(hash_words(part.column("text")))
             signed, present = _signatures(sets, first), np.diff(first) > 0
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(np.diff(first)), pa.array(_names(sets, first), pa.binary()),
+                [part.column("id"), part.column("digest"), pa.array(np.diff(first)), pa.array(_names(sets, first), pa.binary()),
                  _lists(signed[:, :ROWS], present), _lists(signed[:, ROWS:], present)],
-                ["id", "n_shingles", "name", "left", "right"])
+                ["id", "digest", "n_shingles", "name", "left", "right"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +169,11 @@ def _pairs_left(members: DataFrame, nodes: DataFrame, sets: DataFrame, tested: D
             .distinct())
 
 
+def _digest(text: Column) -> Column:
+    """Tells texts apart where ids don't."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          percent: int = PERCENT) -> DataFrame:
     """Group texts whose sets of five-word shingles overlap by at least ``percent`` of their union.
@@ -180,14 +185,20 @@ def near_duplicate_texts(docs: DataFrame, id_column: str = "doc_id", text_column
     ``kept``.  A row with a null id is ``kept`` only if no row of its component
     has an id.  Other columns are ignored, and an empty table gives no rows.
     """
+    return (_grouped(docs, id_column, text_column, percent)
+            .select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept"))
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """The rows of ``near_duplicate_texts`` with the ``digest`` of their text and the number of their ``component``."""
     ensure_checkpoint_dir(docs.sparkSession)
     with shuffle_files_freed(docs.sparkSession):
-        return _grouped(docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text")),
-                        id_column, percent)
+        return _components(docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text")),
+                           percent)
 
 
-def _grouped(texts: DataFrame, id_column: str, percent: int) -> DataFrame:
-    sketch = texts.mapInArrow(_sketch, _SKETCH).checkpoint()
+def _components(texts: DataFrame, percent: int) -> DataFrame:
+    sketch = texts.select("id", "text", _digest(F.col("text")).alias("digest")).mapInArrow(_sketch, _SKETCH).checkpoint()
     nodes = _numbered(sketch)
     members = _bucket_members(nodes)
 
@@ -208,26 +219,31 @@ def _grouped(texts: DataFrame, id_column: str, percent: int) -> DataFrame:
     if not more.isEmpty():
         labels = connected_components(links.union(more.select("low", "high")), "low", "high")
 
-    named = sketch.select("id", "n_shingles", "name").join(nodes.select("name", "node"), "name", "left")
+    named = sketch.select("id", "digest", "n_shingles", "name").join(nodes.select("name", "node"), "name", "left")
     named = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     alone = F.col("component").isNull()
     return (named.join(smallest.where("component is not null"), "component", "left")
-            .select(F.col("id").alias(id_column), "n_shingles",
+            .select("id", "digest", "component", "n_shingles",
                     F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
+            .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The input rows, all columns, with one row of each group of near duplicates (see ``near_duplicate_texts``).
 
-    The row with the smallest id stays.  Of several rows with that id, one is chosen.
+    The row with the smallest id stays.  Of several rows with that id in a group,
+    one is chosen; rows of other groups stay whatever their ids.  Texts without
+    words are in no group: of them, only rows that repeat both id and text go.
     """
-    groups = near_duplicate_texts(docs, id_column, text_column)
-    stays = (groups.groupBy(F.col(id_column).alias("stays"))
-             .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("kept").checkpoint())
-    rows = docs.select(F.struct("*").alias("doc"), docs[id_column].alias("id"))
-    once = rows.join(stays.where("rows = 1"), F.col("id").eqNullSafe(F.col("stays")), "left_semi")
-    repeated = (rows.join(stays.where("rows > 1"), F.col("id").eqNullSafe(F.col("stays")), "left_semi")
-                .dropDuplicates(["id"]))
+    groups = _grouped(docs, id_column, text_column, PERCENT)
+    alone = F.when(F.col("component").isNull(), F.struct("id", "digest"))
+    stays = (groups.where("kept").groupBy("component", alone.alias("alone"), F.struct("id", "digest").alias("stays"))
+             .agg(F.count("*").alias("rows")).groupBy("component", "alone")
+             .agg(F.min(F.struct("stays", "rows")).alias("first")).select("first.*").checkpoint())
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(
+        docs[id_column].cast("bigint").alias("id"), _digest(docs[text_column]).alias("digest")).alias("key"))
+    once = rows.join(stays.where("rows = 1"), F.col("key").eqNullSafe(F.col("stays")), "left_semi")
+    repeated = (rows.join(stays.where("rows > 1"), F.col("key").eqNullSafe(F.col("stays")), "left_semi")
+                .dropDuplicates(["key"]))
     return once.union(repeated).select("doc.*")
