@@ -115,8 +115,11 @@ def _fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     sums, steps = 1, []
     for length in sorted(counts, reverse=True):
         number = min(counts[length] - (length == longest), room // length)
+        # Steps of 1, 2, 4, ... and a rest reach every number of pieces up to all.
+        step = 1
         while number > 0 and not sums >> room & 1:
-            taken = min(number, 1 << (number.bit_length() - 1))
+            taken = min(number, step)
+            step *= 2
             steps.append((length, taken, sums))
             sums |= sums << length * taken & (1 << room + 1) - 1
             number -= taken
