@@ -2,8 +2,8 @@
 
 The sizes of all documents are summed per source, targets follow from the
 sources' weights, and each document is taken ``floor(rate)`` times plus once
-more with the probability of the remaining fraction, decided by a hash of the
-document.  So the same document always gets the same number of copies.
+more with the probability of the remaining fraction, decided by a hash of its id
+and text.  So the same document always gets the same number of copies.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # Plain columns under names of their own: what the caller doesn't use isn't shuffled.
     sized = docs.select(*[F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(kept)],
                         docs[source_column].alias("key"), word_count(docs[text_column]).alias("size"),
-                        F.xxhash64(docs[id_column], F.lit(seed)).alias("draw"))
+                        F.xxhash64(docs[id_column], docs[text_column], F.lit(seed)).alias("draw"))
     sizes = sized.groupBy(F.col("key").alias("source")).agg(F.sum("size").alias("source_size"))
     mixed = sized.join(source_targets(sizes), F.col("key").eqNullSafe(F.col("source")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
