@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import quality, toxicity
 from panelcast.llm.exact_text import exact_duplicate_texts
+from panelcast.llm.fill_in_middle import assembled, fill_in_middle, restored
 from panelcast.llm.labelled import fold
 from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_text import near_duplicate_texts
@@ -97,3 +98,9 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix with given source weights."""
     return mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, and digest the results and the texts restored from them."""
+    pieces = fill_in_middle(_table(spark, data_dir, "documents"))
+    return assembled(restored(pieces)).withColumnRenamed("sha256", "restored_sha256")
