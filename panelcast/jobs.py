@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelcast.plans import climate, exports, forecasting, indicators, panel, quality, series
+from panelcast.plans import climate, exports, forecasting, indicators, panel, preparation, quality, series
 from panelcast.streaming import deliveries
 
 JOBS = {
@@ -40,6 +40,7 @@ JOBS = {
     "sorted_indicators": indicators.sorted_indicators,
     "name_match_report": indicators.name_match_report,
     # panel and model inputs
+    "prepare_splits": preparation.prepare_splits,
     "monthly_panel": panel.monthly_panel,
     "panel_split_write": panel.panel_split_write,
     "model_features": panel.model_features,

@@ -47,6 +47,13 @@ MODEL_REQUIRED = ["population", "area", "latitude", "longitude", "annual", "mont
 SAMPLE_KEYS = ["split", "country", "time"]
 
 
+def panel_of(current: DataFrame, indicators: DataFrame, train_end: int = TRAIN_END,
+             validation_end: int = VALIDATION_END) -> DataFrame:
+    """The panel of a current series (with ids and baselines) and yearly indicators."""
+    panel = absolute_from_current(current).join(indicators, ["country", "year"], "left")
+    return panel.withColumn("split", time_split("year", train_end, validation_end)).select(*PANEL_COLUMNS)
+
+
 def monthly_panel_of(tables: ClimateTables, train_end: int = TRAIN_END,
                      validation_end: int = VALIDATION_END, indicators: DataFrame | None = None) -> DataFrame:
     """Absolute monthly temperatures with the year's indicators, territory id and split.
@@ -55,12 +62,10 @@ def monthly_panel_of(tables: ClimateTables, train_end: int = TRAIN_END,
     by the ``yearly_indicators`` job); by default they are built here.
     """
     current = current_series(tables.anomaly_series, tables.territory_manifest)
-    absolute = absolute_from_current(current)
     if indicators is None:
         indicators = yearly_indicators_of(tables.gdp_wide, tables.population_wide, tables.co2_emissions,
                                           tables.coordinates, tables.land_area)
-    panel = absolute.join(indicators, ["country", "year"], "left")
-    return panel.withColumn("split", time_split("year", train_end, validation_end)).select(*PANEL_COLUMNS)
+    return panel_of(current, indicators, train_end, validation_end)
 
 
 def model_features_of(panel: DataFrame, to_radians: bool = False) -> DataFrame:

@@ -89,3 +89,9 @@ def _join(*parts: str) -> str:
 
 def join_path(*parts: str) -> str:
     return _join(*parts)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full URI of a path as Spark itself resolves it: without a scheme, on the default file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
