@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelcast.plans import climate, exports, forecasting, indicators, panel, preparation, quality, series
+from panelcast.plans import climate, exports, forecasting, gaps, indicators, panel, preparation, quality, series
 from panelcast.streaming import deliveries
 
 JOBS = {
@@ -54,6 +54,7 @@ JOBS = {
     "scaled_range_violations": panel.scaled_range_violations,
     "persistence_metrics": panel.persistence_metrics,
     # climate analytics
+    "gap_fill_from_neighbours": gaps.gap_fill_from_neighbours,
     "annual_mean_temperature": climate.annual_mean_temperature,
     "warming_trend": climate.warming_trend,
     "warming_text_parse": climate.warming_text_parse,

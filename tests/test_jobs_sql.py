@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows, duckdb_result
-from panelcast.plans import climate, exports, indicators, panel, quality, series
+from panelcast.plans import climate, exports, gaps, indicators, panel, quality, series
 from panelcast.streaming import deliveries
 
 JOBS = {
@@ -23,6 +23,7 @@ JOBS = {
               "moving_average_check", "monthly_climatology", "hottest_months_top3", "regional_monthly_mean",
               "emissions_temperature_correlation", "decade_summary", "anomaly_outliers",
               "latitude_band_warming", "temperature_histogram", "seasonal_naive_metrics"],
+    gaps: ["gap_fill_from_neighbours"],
     quality: ["manifest_validation", "dimension_validation"],
     exports: ["manifest_csv_roundtrip", "territory_file_export"],
     deliveries: ["stream_delivery_counts", "series_stream_upsert", "series_upsert_merge"],
