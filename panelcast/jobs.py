@@ -22,6 +22,7 @@ JOBS = {
     "series_stream_upsert": deliveries.series_stream_upsert,
     "stream_delivery_counts": deliveries.stream_delivery_counts,
     "stream_panel_refresh": deliveries.stream_panel_refresh,
+    "stream_forecast_update": deliveries.stream_forecast_update,
     # yearly indicators
     "gdp_long": indicators.gdp_long,
     "population_long": indicators.population_long,

@@ -91,7 +91,18 @@ def join_path(*parts: str) -> str:
     return _join(*parts)
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The full URI of a path as Spark itself resolves it: without a scheme, on the default file system."""
+def _resolved(spark: SparkSession, path: str):
+    """A path and its file system, as Spark finds them: without a scheme, on the default file system."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    hadoop, fs = _resolved(spark, path)
+    return fs.makeQualified(hadoop).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop, fs = _resolved(spark, path)
+    return fs.exists(hadoop)
