@@ -1,14 +1,15 @@
-"""Numerical core of the one-step recurrent forecaster, in NumPy.
+"""Numerical core of the recurrent forecaster, in NumPy.
 
-The forecaster is one LSTM layer fed a single time step from a zero state,
-followed by a linear output.  With one step and a zero starting state the
-forget gate and the recurrent weights multiply zeros, so the layer reduces to
+The forecaster is one LSTM layer that starts from a zero state, followed by a
+linear output.  With a single time step the forget gate and the recurrent
+weights multiply zeros, so the layer reduces to
 
     h = sigmoid(x Wo + bo) * tanh(sigmoid(x Wi + bi) * tanh(x Wc + bc))
     prediction = h . w + b
 
-which is what this module computes, with the exact gradient of the mean
-absolute error and the Adam update (Kingma and Ba, 2015).  These functions
+and only the weights in it are kept.  With more steps the whole cell runs over
+them in order.  Both come with the exact gradient of the mean absolute error
+(through time for several steps) and the Adam update (Kingma and Ba, 2015).  These functions
 run inside Spark's Python workers on Arrow batches; they never see more than
 one batch of rows at a time.
 """
@@ -29,16 +30,26 @@ EPSILON = 1e-7
 @dataclass(frozen=True)
 class Shape:
     """Layer sizes.  Parameters are laid out as one flat vector: the input
-    kernel of the three live gates side by side (input, candidate, output;
-    ``inputs x 3 units``), their biases, the output weights and bias."""
+    kernel of all live gates side by side, with several steps the recurrent
+    kernel, the biases, the output weights and bias.  One step has three live
+    gates (input, candidate, output); several have the forget gate too, in the
+    order input, forget, candidate, output."""
 
     inputs: int = 8
     units: int = 50
+    steps: int = 1
+
+    @property
+    def width(self) -> int:
+        """Values per sample: the inputs of all steps, oldest first."""
+        return self.inputs * self.steps
 
     @property
     def sizes(self) -> list[tuple[str, tuple[int, ...]]]:
         n, u = self.inputs, self.units
-        return [("W", (n, 3 * u)), ("bias", (3 * u,)), ("w", (u,)), ("b", (1,))]
+        if self.steps == 1:
+            return [("W", (n, 3 * u)), ("bias", (3 * u,)), ("w", (u,)), ("b", (1,))]
+        return [("W", (n, 4 * u)), ("U", (u, 4 * u)), ("bias", (4 * u,)), ("w", (u,)), ("b", (1,))]
 
     @property
     def count(self) -> int:
@@ -46,27 +57,32 @@ class Shape:
 
 
 def unpack(theta: np.ndarray, shape: Shape) -> dict[str, np.ndarray]:
-    n, u = shape.inputs, shape.units
-    k = n * 3 * u
-    return {"W": theta[:k].reshape(n, 3 * u), "bias": theta[k:k + 3 * u],
-            "w": theta[k + 3 * u:k + 4 * u], "b": theta[k + 4 * u:k + 4 * u + 1]}
+    parts, at = {}, 0
+    for name, size in shape.sizes:
+        parts[name] = theta[at:at + int(np.prod(size))].reshape(size)
+        at += parts[name].size
+    return parts
 
 
 def init_params(shape: Shape, seed: int) -> np.ndarray:
     """Glorot-uniform kernels (the four gate kernels drawn as one matrix), zero biases.
 
-    The forget gate's columns are drawn too, so the live weights are those of
-    a full layer, and then dropped: with a zero starting state they never
-    matter.
+    With one step the forget gate's columns are drawn too, so the live weights
+    are those of a full layer, and then dropped: they never matter.  With more,
+    the recurrent kernel is orthogonal and the forget gate starts open.
     """
     rng = np.random.default_rng(seed)
     n, u = shape.inputs, shape.units
     gate_limit = np.sqrt(6.0 / (n + 4 * u))
     dense_limit = np.sqrt(6.0 / (u + 1))
     kernel = rng.uniform(-gate_limit, gate_limit, size=(n, 4 * u))
-    live = np.concatenate([kernel[:, :u], kernel[:, 2 * u:]], axis=1)
     w = rng.uniform(-dense_limit, dense_limit, size=u)
-    return np.concatenate([live.ravel(), np.zeros(3 * u), w, np.zeros(1)]).astype(np.float64)
+    if shape.steps == 1:
+        live = np.concatenate([kernel[:, :u], kernel[:, 2 * u:]], axis=1)
+        return np.concatenate([live.ravel(), np.zeros(3 * u), w, np.zeros(1)]).astype(np.float64)
+    recurrent = np.linalg.qr(rng.normal(size=(4 * u, u)))[0].T
+    bias = np.repeat([0.0, 1.0, 0.0, 0.0], u)
+    return np.concatenate([kernel.ravel(), recurrent.ravel(), bias, w, np.zeros(1)])
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -81,8 +97,27 @@ def _gates(p: dict[str, np.ndarray], x: np.ndarray, units: int):
     return i, g, o
 
 
+def _through_time(p: dict[str, np.ndarray], x: np.ndarray, shape: Shape):
+    """The last hidden state, and what each step's gradient needs."""
+    u = shape.units
+    h = c = np.zeros((len(x), u))
+    steps = []
+    for now in np.split(x, shape.steps, axis=1):
+        z = now @ p["W"] + h @ p["U"] + p["bias"]
+        i, f, o = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u]), _sigmoid(z[:, 3 * u:])
+        g = np.tanh(z[:, 2 * u:3 * u])
+        before, hidden = c, h
+        c = f * c + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        steps.append((now, hidden, before, i, f, g, o, tc))
+    return h, steps
+
+
 def predict(theta: np.ndarray, x: np.ndarray, shape: Shape) -> np.ndarray:
     p = unpack(theta, shape)
+    if shape.steps > 1:
+        return _through_time(p, x, shape)[0] @ p["w"] + p["b"][0]
     i, g, o = _gates(p, x, shape.units)
     return (o * np.tanh(i * g)) @ p["w"] + p["b"][0]
 
@@ -91,6 +126,8 @@ def mae_and_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
                      shape: Shape) -> tuple[float, np.ndarray]:
     """Mean absolute error of one batch and its gradient with respect to ``theta``."""
     p = unpack(theta, shape)
+    if shape.steps > 1:
+        return _gradient_through_time(p, x, y, shape)
     i, g, o = _gates(p, x, shape.units)
     tc = np.tanh(i * g)
     h = o * tc
@@ -103,6 +140,24 @@ def mae_and_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
     return float(np.abs(err).mean()), grad
 
 
+def _gradient_through_time(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
+                           shape: Shape) -> tuple[float, np.ndarray]:
+    h, steps = _through_time(p, x, shape)
+    err = h @ p["w"] + p["b"][0] - y
+    dp = np.sign(err) / len(y)
+    dh, dc = np.outer(dp, p["w"]), 0.0
+    kernel, recurrent, bias = np.zeros_like(p["W"]), np.zeros_like(p["U"]), np.zeros_like(p["bias"])
+    for now, hidden, before, i, f, g, o, tc in reversed(steps):
+        dc = dc + dh * o * (1.0 - tc * tc)
+        dz = np.concatenate([dc * g * i * (1.0 - i), dc * before * f * (1.0 - f), dc * i * (1.0 - g * g),
+                             dh * tc * o * (1.0 - o)], axis=1)
+        kernel += now.T @ dz
+        recurrent += hidden.T @ dz
+        bias += dz.sum(0)
+        dh, dc = dz @ p["U"].T, dc * f
+    return float(np.abs(err).mean()), np.concatenate([kernel.ravel(), recurrent.ravel(), bias, h.T @ dp, [dp.sum()]])
+
+
 @dataclass
 class AdamState:
     theta: np.ndarray

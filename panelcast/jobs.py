@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from panelcast.plans import climate, exports, forecasting, gaps, indicators, panel, preparation, quality, series
+from panelcast.plans import (climate, comparisons, exports, forecasting, gaps, indicators, panel, preparation, quality,
+                             series)
 from panelcast.streaming import deliveries
 
 JOBS = {
@@ -92,5 +93,9 @@ JOBS = {
     "forecast_by_horizon": forecasting.forecast_by_horizon,
     "forecast_intervals": forecasting.forecast_intervals,
     "forecast_interval_coverage": forecasting.forecast_interval_coverage,
+    "temperature_outlook": forecasting.temperature_outlook,
     "train_and_evaluate_from_splits": forecasting.train_and_evaluate_from_splits,
+    "history_length_comparison": comparisons.history_length_comparison,
+    "annual_leakage_effect": comparisons.annual_leakage_effect,
+    "territory_model_comparison": comparisons.territory_model_comparison,
 }

@@ -1,4 +1,4 @@
-"""Data-parallel training and batch scoring of the one-step forecaster.
+"""Data-parallel training and batch scoring of the forecaster.
 
 Training rows never leave the executors.  The samples are hash-partitioned
 by territory into a fixed number of shards, sorted within each shard so runs
@@ -48,6 +48,8 @@ _SHARD_RESULT = T.StructType([
 class TrainingSettings:
     inputs: int = 8
     units: int = 50
+    # Past rows per sample that the recurrent layer reads.
+    steps: int = 1
     epochs: int = 50
     batch_size: int = 72
     patience: int = 10
@@ -67,20 +69,21 @@ class ForecastModel:
     units: int
     settings: dict = field(default_factory=dict)
     history: list[dict] = field(default_factory=list)
+    steps: int = 1
 
     @property
     def shape(self) -> Shape:
-        return Shape(self.inputs, self.units)
+        return Shape(self.inputs, self.units, self.steps)
 
     def to_json(self) -> str:
-        return json.dumps({"inputs": self.inputs, "units": self.units, "settings": self.settings,
+        return json.dumps({"inputs": self.inputs, "units": self.units, "steps": self.steps, "settings": self.settings,
                            "history": self.history, "theta": [float(v) for v in self.theta]})
 
     @classmethod
     def from_json(cls, text: str) -> ForecastModel:
         d = json.loads(text)
         return cls(np.asarray(d["theta"], dtype=np.float64), d["inputs"], d["units"],
-                   d.get("settings", {}), d.get("history", []))
+                   d.get("settings", {}), d.get("history", []), d.get("steps", 1))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write weights and settings as one JSON line, replacing an earlier save."""
@@ -97,9 +100,9 @@ class ForecastModel:
         return spark.createDataFrame(rows, "epoch int, loss double, val_loss double")
 
     def predict(self, df: DataFrame, features: str = "features", output: str = "prediction") -> DataFrame:
-        """Add the model's prediction for each row's ``1 x inputs`` feature array.
+        """Add the model's prediction for each row's ``steps x inputs`` feature array.
 
-        A pandas UDF over the eight feature columns: Arrow batches, NumPy
+        A pandas UDF over the feature columns: Arrow batches, NumPy
         algebra, weights shipped inside the task (a few kilobytes).
         """
         theta, shape = self.theta.copy(), self.shape
@@ -109,7 +112,7 @@ class ForecastModel:
             return pd.Series(predict(theta, x, shape))
 
         scorer = F.pandas_udf(score, T.DoubleType())
-        cols = [F.col(features)[0][i] for i in range(shape.inputs)]
+        cols = [F.col(features)[step][i] for step in range(shape.steps) for i in range(shape.inputs)]
         return df.withColumn(output, scorer(*cols))
 
 
@@ -136,7 +139,7 @@ def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape:
 
     def run(batches):
         state = AdamState(theta.copy(), m.copy(), v.copy(), t0)
-        batcher = MiniBatcher(batch_size, shape.inputs)
+        batcher = MiniBatcher(batch_size, shape.width)
         n_train = n_val = steps = 0
         sae_train = sae_val = 0.0
 
@@ -152,7 +155,7 @@ def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape:
             if rb.num_rows == 0:
                 continue
             x = np.column_stack([rb.column(f"x{i}").to_numpy(zero_copy_only=False)
-                                 for i in range(shape.inputs)]).astype(np.float64, copy=False)
+                                 for i in range(shape.width)]).astype(np.float64, copy=False)
             y = np.asarray(rb.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
             is_train = np.asarray(rb.column("is_train").to_numpy(zero_copy_only=False), dtype=bool)
             if (~is_train).any():
@@ -176,7 +179,7 @@ def _shard_step(theta: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, shape:
     return run
 
 
-def prepare_shards(samples: DataFrame, shards: int, inputs: int, train_split: str = "train",
+def prepare_shards(samples: DataFrame, shards: int, shape: Shape, train_split: str = "train",
                    validation_split: str = "validation") -> DataFrame:
     """Training and validation samples, hash-sharded by territory, sorted and checkpointed.
 
@@ -186,11 +189,11 @@ def prepare_shards(samples: DataFrame, shards: int, inputs: int, train_split: st
     """
     spark = samples.sparkSession
     ensure_checkpoint_dir(spark)
-    x = [F.col("features")[0][i].alias(f"x{i}") for i in range(inputs)]
+    x = [F.col("features")[i // shape.inputs][i % shape.inputs].alias(f"x{i}") for i in range(shape.width)]
     rows = (samples.where(F.col("split").isin(train_split, validation_split))
                    .select("country", "time", *x, "label", (F.col("split") == train_split).alias("is_train")))
     sharded = (rows.repartition(shards, "country")
-                   .sortWithinPartitions("country", "time", "label", *[f"x{i}" for i in range(inputs)]))
+                   .sortWithinPartitions("country", "time", "label", *[f"x{i}" for i in range(shape.width)]))
     return sharded.checkpoint(eager=True).persist()
 
 
@@ -200,8 +203,8 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
     settings = settings or TrainingSettings()
     spark = samples.sparkSession
     shards = settings.shards
-    shape = Shape(settings.inputs, settings.units)
-    data = prepare_shards(samples, shards, shape.inputs, train_split, validation_split)
+    shape = Shape(settings.inputs, settings.units, settings.steps)
+    data = prepare_shards(samples, shards, shape, train_split, validation_split)
 
     theta = init_params(shape, settings.seed)
     m, v, t = np.zeros_like(theta), np.zeros_like(theta), 0
@@ -232,7 +235,31 @@ def fit_forecaster(samples: DataFrame, settings: TrainingSettings | None = None,
         t = int(round(t + sum(w * r.steps for w, r in zip(weights, active))))
     data.unpersist()
     return ForecastModel(np.asarray(theta), shape.inputs, shape.units,
-                         settings={**settings.__dict__, "shards": shards}, history=history)
+                         settings={**settings.__dict__, "shards": shards}, history=history,
+                         steps=shape.steps)
+
+
+def _fed_back(model: ForecastModel, features: Sequence[str], target: str, horizon: int):
+    """A pandas UDF over the inputs of ``horizon`` rows, one after another: each prediction is the next row's ``target``."""
+    theta, shape, slot = model.theta.copy(), model.shape, list(features).index(target)
+
+    def run(paths: pd.Series) -> pd.Series:
+        x = np.vstack(paths.to_numpy()).reshape(len(paths), horizon, shape.inputs)
+        out = np.empty((len(paths), horizon))
+        for k in range(horizon):
+            step = x[:, k, :].copy()
+            if k:
+                step[:, slot] = out[:, k - 1]
+            out[:, k] = predict(theta, step, shape)
+        return pd.Series(list(out))
+
+    return F.pandas_udf(run, T.ArrayType(T.DoubleType()))
+
+
+def outlook(model: ForecastModel, frame: DataFrame, features: Sequence[str], target: str, horizon: int) -> DataFrame:
+    """Forecast ``horizon`` rows beyond each row of ``frame``, whose other inputs stay as they are: adds ``forecast``."""
+    path = F.array(*[F.col(c).cast("double") for _ in range(horizon) for c in features])
+    return frame.select("*", _fed_back(model, features, target, horizon)(path).alias("forecast"))
 
 
 def recursive_forecast(model: ForecastModel, frame: DataFrame, features: Sequence[str], target: str,
@@ -257,17 +284,5 @@ def recursive_forecast(model: ForecastModel, frame: DataFrame, features: Sequenc
     path = [F.coalesce((F.col(c) if k == 0 else F.lead(c, k).over(w)).cast("double"), nan)
             for k in range(horizon) for c in features]
     actual = F.array(*[F.lead(target, k).over(w).cast("double") for k in range(1, horizon + 1)])
-    theta, shape, slot = model.theta.copy(), model.shape, features.index(target)
-
-    def run(paths: pd.Series) -> pd.Series:
-        x = np.vstack(paths.to_numpy()).reshape(len(paths), horizon, shape.inputs)
-        out = np.empty((len(paths), horizon))
-        for k in range(horizon):
-            step = x[:, k, :].copy()
-            if k:
-                step[:, slot] = out[:, k - 1]
-            out[:, k] = predict(theta, step, shape)
-        return pd.Series(list(out))
-
-    forecast = F.pandas_udf(run, T.ArrayType(T.DoubleType()))
+    forecast = _fed_back(model, features, target, horizon)
     return frame.select("*", forecast(F.array(*path)).alias("forecast"), actual.alias("actual"))

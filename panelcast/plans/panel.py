@@ -84,19 +84,24 @@ def model_features_of(panel: DataFrame, to_radians: bool = False) -> DataFrame:
         scale_fixed_range("monthly").alias("monthly"))
 
 
-def one_step_dataset_of(features: DataFrame) -> DataFrame:
-    """Previous row's eight features (as a 1 x 8 array) predicting this row's monthly value.
+def sequence_dataset_of(features: DataFrame, steps: int) -> DataFrame:
+    """The eight features of the ``steps`` rows before (as a steps x 8 array, oldest first) predicting this row's monthly value.
 
     Framed per (split, country) in time order, ties broken by the features,
-    so lags never cross territories or splits.  A group's first row yields
-    no sample.
+    so lags never cross territories or splits.  A group's first ``steps`` rows
+    yield no sample.
     """
     order = ["time", *FEATURES]
-    framed = supervised_frame(features, FEATURES, ["split", "country"], order, n_in=1, n_out=1,
+    framed = supervised_frame(features, FEATURES, ["split", "country"], order, n_in=steps, n_out=1,
                               drop_nulls=False, keep=SAMPLE_KEYS)
-    with_previous = framed.where(F.col("country_id_lag1").isNotNull())
-    samples = feature_label_split(with_previous, SAMPLE_KEYS, [f"{c}_lag1" for c in FEATURES], "monthly")
-    return sequence_features(samples, "features", steps=1)
+    with_previous = framed.where(F.col(f"country_id_lag{steps}").isNotNull())
+    lags = [f"{c}_lag{i}" for i in range(steps, 0, -1) for c in FEATURES]
+    return sequence_features(feature_label_split(with_previous, SAMPLE_KEYS, lags, "monthly"), "features", steps)
+
+
+def one_step_dataset_of(features: DataFrame) -> DataFrame:
+    """Previous row's eight features (as a 1 x 8 array) predicting this row's monthly value."""
+    return sequence_dataset_of(features, steps=1)
 
 
 def read_stored_panel(spark: SparkSession, path: str, splits: list[str] | None = None) -> DataFrame:

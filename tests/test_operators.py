@@ -182,14 +182,15 @@ def test_early_stopping_keeps_patience():
     assert decisions[:4] == [False, False, False, True]
 
 
-def test_lstm_gradient_matches_finite_differences():
-    shape = Shape(8, 5)
+@pytest.mark.parametrize("steps", [1, 3])
+def test_lstm_gradient_matches_finite_differences(steps):
+    shape = Shape(8, 5, steps)
     rng = np.random.default_rng(1)
     theta = init_params(shape, 3) + rng.normal(0, 0.1, shape.count)
-    x, y = rng.normal(size=(16, 8)), rng.normal(size=16)
+    x, y = rng.normal(size=(16, shape.width)), rng.normal(size=16)
     _, grad = mae_and_gradient(theta, x, y, shape)
     eps = 1e-6
-    for i in rng.choice(shape.count, 25, replace=False):
+    for i in rng.choice(shape.count, 25 * steps, replace=False):
         up, down = theta.copy(), theta.copy()
         up[i] += eps
         down[i] -= eps
