@@ -149,7 +149,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, held_back: np.ndarray, epochs: int
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> Callable:
     """Learn word vectors from all ``docs`` and the network from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Returns the scorer for ``with_quality``.  At most about ``most_labelled``
+    Returns the scorer for ``with_score``.  At most about ``most_labelled``
     documents serve as examples; a fifth of them sets the temperature.
     """
     vectors = word_vectors(docs)
@@ -169,22 +169,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LA
     return lambda texts: net.probability(_pooled(texts, vectors))
 
 
-class TableScorer:
-    """A scorer whose model is a stored table, too large for one task: it scores whole tables by joins."""
-
-    def scored(self, docs: DataFrame, text_column: str, name: str) -> DataFrame:
-        raise NotImplementedError
-
-
 def with_score(docs: DataFrame, scorer: Callable, text_column: str = "text", name: str = "score") -> DataFrame:
     """Add a score of each whole text, from 0 to 1; it replaces an input column of that name.
 
     Null and empty texts get the score of a text without words.  All rows and
     other columns are kept as they are.
     """
-    if isinstance(scorer, TableScorer):
-        return scorer.scored(docs, text_column, name)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):

@@ -17,7 +17,7 @@ from panelcast.llm.mixing import mix_sources
 from panelcast.llm.near_text import near_duplicate_texts
 from panelcast.llm.near_vectors import near_duplicate_vectors
 from panelcast.llm.packing import pack_documents
-from panelcast.llm.personal_data import find_personal_data
+from panelcast.llm.personal_data import BASE_KINDS, KINDS, find_personal_data
 from panelcast.llm.sharding import shuffle_into_shards
 from panelcast.llm.warc import read_archives, write_archives
 from panelcast.session import fresh_work_dir, join_path
@@ -81,7 +81,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
-    return find_personal_data(_table(spark, data_dir, "documents"))
+    return find_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(f"n_{kind}" for kind in BASE_KINDS), "base_sha256", "spans",
+        *(f"n_{kind}" for kind in KINDS if kind not in BASE_KINDS))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

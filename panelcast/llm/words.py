@@ -37,10 +37,16 @@ _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 @dataclass
 class Words:
-    """Hashes of all words of a batch; text i has words ``first[i]`` to ``first[i + 1]``."""
+    """Hashes of all words of a batch; text i has words ``first[i]`` to ``first[i + 1]``.
+
+    Word j is ``data[starts[j]:ends[j]]``, with capitals lowered if they are in the hashes.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -101,7 +107,7 @@ def hash_words(texts: pa.Array, kinds: np.ndarray = SPACED, lower: bool = True)
         a, b = starts[done:upto] - low, ends[done:upto] - low
         hashes[done:upto] = (sums[b] - sums[a]) * _power_table(_BASE_INVERSE, high - low)[a]
         done = upto
-    return Words(mix(hashes), np.searchsorted(starts, bounds))
+    return Words(mix(hashes), np.searchsorted(starts, bounds), letters[data], starts, ends)
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
