@@ -117,13 +117,3 @@ def issue_list(*checks: tuple[Column, str]) -> Column:
 def add_baseline(baseline: str | Column = "baseline", cols: list[str] | None = None) -> dict[str, Column]:
     """Absolute values: every anomaly column plus the territory's one baseline."""
     return {c: F.col(c) + col(baseline) for c in (cols or SERIES_VALUES)}
-
-
-def latest_version(*order: str | Column) -> Column:
-    """Struct whose maximum picks the newest version of a row.
-
-    Spark orders structs field by field with nulls lowest, so
-    ``max(struct(loaded_at, monthly, annual, ...))`` is the latest delivery,
-    ties broken by the greatest monthly and then annual, nulls lowest.
-    """
-    return F.struct(*[col(c) for c in order])

@@ -106,3 +106,35 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop, fs = _resolved(spark, path)
     return fs.exists(hadoop)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    hadoop, fs = _resolved(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(hadoop)] if fs.exists(hadoop) else []
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    hadoop, fs = _resolved(spark, path)
+    stream = fs.open(hadoop)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears as a whole or not at all; an existing one is an error."""
+    hadoop, fs = _resolved(spark, path)
+    unfinished, _ = _resolved(spark, join_path(path.rsplit("/", 1)[0], f"_{uuid.uuid4().hex}"))
+    out = fs.create(unfinished)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(hadoop) or not fs.rename(unfinished, hadoop):
+        raise FileExistsError(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run."""
+    hadoop, fs = _resolved(spark, path)
+    fs.delete(hadoop, True)
