@@ -37,7 +37,7 @@ BLOCK_VECTORS = 1024
 
 def _tables(vectors: int, similarity: float) -> tuple[int, int]:
     """Signs per cell and number of tables, for cells of about CELL_VECTORS and the wanted recall."""
-    signs = max(0, min(50, round(math.log2(max(1, vectors) / CELL_VECTORS))))
+    signs = max(0, min(32, round(math.log2(max(1, vectors) / CELL_VECTORS))))
     together = (1 - math.acos(similarity) / math.pi) ** signs
     return signs, 1 if together == 1 else math.ceil(math.log(1 - RECALL) / math.log(1 - together))
 
@@ -74,6 +74,10 @@ def _valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(units, pa.binary())], ["id", "node", "unit"])
 
 
+# Vectors of different sizes never share a cell: its number holds up to 32 signs and the size.
+_SIZES = 1 << 31
+
+
 def _cells(signs: int, tables: int):
     """The cell of each vector in every table."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +87,7 @@ def _cells(signs: int, tables: int):
             for unit in batch.column("unit").to_pylist():
                 vector = np.frombuffer(unit)
                 side = vector @ _cached_directions(len(vector), signs * tables, 1) > 0
-                codes.append(side.reshape(tables, signs) @ weights * 4096 + len(vector) % 4096)
+                codes.append(side.reshape(tables, signs) @ weights * _SIZES + len(vector))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "cells"])
     return cells
