@@ -37,6 +37,7 @@ JOBS = {
     "emissions_per_capita": indicators.emissions_per_capita,
     "population_density": indicators.population_density,
     "indicator_coverage": indicators.indicator_coverage,
+    "indicator_interpolation": indicators.indicator_interpolation,
     "cogroup_emissions_population": indicators.cogroup_emissions_population,
     "first_match_enrich": indicators.first_match_enrich,
     "sorted_indicators": indicators.sorted_indicators,
@@ -98,4 +99,5 @@ JOBS = {
     "history_length_comparison": comparisons.history_length_comparison,
     "annual_leakage_effect": comparisons.annual_leakage_effect,
     "territory_model_comparison": comparisons.territory_model_comparison,
+    "unseen_territory_forecast": comparisons.unseen_territory_forecast,
 }

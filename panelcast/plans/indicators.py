@@ -203,6 +203,30 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(has, F.col("year"))).alias("last_year")))
 
 
+def indicator_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDP and population for every year between the reported ones, on the straight line that joins them.
+
+    Each reported value is carried up to the year before the next one, so a
+    territory's years need no join.  A repeated year counts with its greatest value.
+    """
+    t = ClimateTables(spark, data_dir)
+    reported = union_all(
+        long.select("country", F.lit(name).alias("indicator"), "year", F.col(name).alias("value"))
+        for name, long in (("gdp", gdp_long_of(t.gdp_wide)), ("population", population_long_of(t.population_wide))))
+    reported = (reported.where(F.col("value").isNotNull()).groupBy("country", "indicator", "year")
+                .agg(F.max("value").alias("value")))
+    series = Window.partitionBy("country", "indicator").orderBy("year")
+    spans = reported.withColumns({"next": F.lead("year").over(series), "next_value": F.lead("value").over(series)})
+    rows = spans.withColumn("at", F.explode(F.sequence("year", F.coalesce(F.col("next") - 1, "year"))))
+    passed = (F.col("at") - F.col("year")) / (F.col("next") - F.col("year"))
+    line = F.col("value") + passed * (F.col("next_value") - F.col("value"))
+    # Rounding must not carry an estimate beyond the values it joins.
+    between = F.least(F.greatest(line, F.least("value", "next_value")), F.greatest("value", "next_value"))
+    estimated = F.col("at") != F.col("year")
+    return rows.select("country", "indicator", F.col("at").alias("year"),
+                       F.when(estimated, between).otherwise(F.col("value")).alias("value"), estimated.alias("estimated"))
+
+
 def cogroup_emissions_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every territory-year on either side, the emissions list and the population list."""
     t = ClimateTables(spark, data_dir)
@@ -432,3 +456,20 @@ SELECT *, CAST(in_gdp AS INTEGER) + CAST(in_population AS INTEGER) + CAST(in_co2
           + CAST(in_coordinates AS INTEGER) + CAST(in_area AS INTEGER) AS matched
 FROM flags
 """
+
+INDICATOR_INTERPOLATION_SQL = f"""
+WITH reported AS (
+    SELECT country, indicator, year, max(value) AS value FROM (
+        SELECT country, 'gdp' AS indicator, year, gdp AS value FROM ({GDP_LONG_SQL})
+        UNION ALL SELECT country, 'population', year, population FROM ({POPULATION_LONG_SQL}))
+    WHERE value IS NOT NULL GROUP BY ALL),
+years AS (
+    SELECT country, indicator, unnest(range(min(year), max(year) + 1)) AS year
+    FROM reported GROUP BY country, indicator)
+SELECT y.country, y.indicator, CAST(y.year AS INTEGER) AS year,
+       coalesce(r.value, a.value + (y.year - a.year) * (b.value - a.value) / (b.year - a.year)) AS value,
+       r.value IS NULL AS estimated
+FROM years y LEFT JOIN reported r USING (country, indicator, year)
+ASOF JOIN reported a ON a.country = y.country AND a.indicator = y.indicator AND a.year <= y.year
+ASOF JOIN reported b ON b.country = y.country AND b.indicator = y.indicator AND b.year >= y.year
+"""

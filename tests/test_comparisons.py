@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.operators.forecast import TrainingSettings
+from panelcast.operators.forecast import TrainingSettings, fit_forecaster
 from panelcast.operators.linear import fit_linear_by_key
-from panelcast.plans import comparisons, panel, series
+from panelcast.plans import comparisons, forecasting, panel, series
 
 SETTINGS = TrainingSettings(epochs=3)
 
@@ -84,3 +85,21 @@ def test_own_models_are_set_beside_the_shared_one(spark, data_root):
     checked = samples[(samples["split"] == "validation") & samples["country"].isin(both.index)]
     plain = 70 * (checked["label"] - checked["country"].map(means)).abs().mean()
     assert sum(r["own_mae_c"] * r["validation_samples"] for r in rows) / len(checked) < plain
+
+
+def test_unseen_territories_are_left_out_of_the_fit(spark, data_root):
+    data_dir, settings = f"{data_root}/sf0.001", TrainingSettings(epochs=1)
+    got = {r["country"]: r for r in comparisons.unseen_territory_forecast(spark, data_dir, settings, folds=2).collect()}
+    samples = panel.one_step_dataset(spark, data_dir)
+    counts = {r["country"]: r["count"] for r in samples.where("split = 'validation'").groupBy("country").count().collect()}
+    assert {c: r["samples"] for c, r in got.items()} == counts
+    ids = {r["country"]: r["country_id"] for r in series.manifest_ordinals(spark, data_dir).collect()}
+    assert all(r["fold"] == ids[c] % 2 for c, r in got.items())
+    known = {r["country"]: r["mae_c"] for r in forecasting.forecast_error_by_territory(spark, data_dir, settings).collect()}
+    assert all(r["known_mae_c"] == pytest.approx(known[c], rel=1e-6) for c, r in got.items())
+    others = samples.join(spark.createDataFrame([(c,) for c in ids if ids[c] % 2], "country string"), "country")
+    model = fit_forecaster(others, settings)
+    even = next(c for c in got if ids[c] % 2 == 0)
+    error = model.predict(samples.where("split = 'validation'")).where(F.col("country") == even).agg(
+        F.avg(F.abs(F.col("label") - F.col("prediction"))) * 70).first()[0]
+    assert got[even]["unseen_mae_c"] == pytest.approx(error, rel=1e-6)

@@ -15,7 +15,7 @@ JOBS = {
     indicators: ["gdp_long", "population_long", "yearly_indicators", "gdp_fill_min", "co2_key_conflicts",
                  "co2_cumulative", "emissions_rank_by_year", "top_emitters_share", "emissions_per_capita",
                  "population_density", "gdp_growth", "indicator_coverage", "cogroup_emissions_population",
-                 "first_match_enrich", "sorted_indicators", "name_match_report"],
+                 "first_match_enrich", "sorted_indicators", "name_match_report", "indicator_interpolation"],
     panel: ["monthly_panel", "panel_split_write", "model_features", "model_features_radians", "one_step_dataset", "split_shapes",
             "lag_lead_frame", "sphere_coordinates", "panel_completeness", "feature_summary_by_split",
             "scaled_range_violations", "persistence_metrics"],
