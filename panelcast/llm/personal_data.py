@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # In the order in which spans are listed; the last two add to the base kinds.
 BASE_KINDS = ("email", "ip", "card", "phone")
