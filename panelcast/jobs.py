@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from panelcast.plans import (climate, comparisons, exports, forecasting, gaps, indicators, panel, preparation, quality,
-                             series)
+                             releases, series)
 from panelcast.streaming import deliveries
 
 JOBS = {
@@ -19,6 +19,7 @@ JOBS = {
     "series_coverage": series.series_coverage,
     "delivery_lateness": series.delivery_lateness,
     "panel_change_log": series.panel_change_log,
+    "series_releases": releases.series_releases,
     "series_upsert_merge": deliveries.series_upsert_merge,
     "series_stream_upsert": deliveries.series_stream_upsert,
     "stream_delivery_counts": deliveries.stream_delivery_counts,
@@ -100,4 +101,7 @@ JOBS = {
     "annual_leakage_effect": comparisons.annual_leakage_effect,
     "territory_model_comparison": comparisons.territory_model_comparison,
     "unseen_territory_forecast": comparisons.unseen_territory_forecast,
+    "feature_set_comparison": comparisons.feature_set_comparison,
+    "rolling_origin_backtest": comparisons.rolling_origin_backtest,
+    "global_temperature_forecast": forecasting.global_temperature_forecast,
 }

@@ -10,6 +10,8 @@ indicator side measures small.  Windows downstream are partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,11 +70,12 @@ def monthly_panel_of(tables: ClimateTables, train_end: int = TRAIN_END,
     return panel_of(current, indicators, train_end, validation_end)
 
 
-def model_features_of(panel: DataFrame, to_radians: bool = False) -> DataFrame:
+def model_features_of(panel: DataFrame, to_radians: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The eight scaled model inputs of every panel row that has all the values the model uses.
 
     ``to_radians=False`` keeps the original forecaster's use of degrees as
-    radians; pass ``True`` for geometrically meaningful coordinates.
+    radians; pass ``True`` for geometrically meaningful coordinates.  ``keep``
+    names panel columns to carry along unscaled.
     """
     usable = panel.dropna(how="any", subset=MODEL_REQUIRED)
     scaled = scale_by_constant(usable, {"country_id": TERRITORY_COUNT, "population": WORLD_POPULATION,
@@ -81,21 +84,21 @@ def model_features_of(panel: DataFrame, to_radians: bool = False) -> DataFrame:
     return embedded.select(
         "split", "country", "time", "country_id", "population", "area", "x", "y", "z",
         scale_fixed_range("annual").alias("annual"),
-        scale_fixed_range("monthly").alias("monthly"))
+        scale_fixed_range("monthly").alias("monthly"), *keep)
 
 
-def sequence_dataset_of(features: DataFrame, steps: int) -> DataFrame:
-    """The eight features of the ``steps`` rows before (as a steps x 8 array, oldest first) predicting this row's monthly value.
+def sequence_dataset_of(features: DataFrame, steps: int, inputs: Sequence[str] = FEATURES) -> DataFrame:
+    """The inputs of the ``steps`` rows before (as a steps x inputs array, oldest first) predicting this row's monthly value.
 
     Framed per (split, country) in time order, ties broken by the features,
     so lags never cross territories or splits.  A group's first ``steps`` rows
     yield no sample.
     """
-    order = ["time", *FEATURES]
-    framed = supervised_frame(features, FEATURES, ["split", "country"], order, n_in=steps, n_out=1,
+    order = ["time", *inputs]
+    framed = supervised_frame(features, inputs, ["split", "country"], order, n_in=steps, n_out=1,
                               drop_nulls=False, keep=SAMPLE_KEYS)
-    with_previous = framed.where(F.col(f"country_id_lag{steps}").isNotNull())
-    lags = [f"{c}_lag{i}" for i in range(steps, 0, -1) for c in FEATURES]
+    with_previous = framed.where(F.col(f"{inputs[0]}_lag{steps}").isNotNull())
+    lags = [f"{c}_lag{i}" for i in range(steps, 0, -1) for c in inputs]
     return sequence_features(feature_label_split(with_previous, SAMPLE_KEYS, lags, "monthly"), "features", steps)
 
 

@@ -103,3 +103,48 @@ def test_unseen_territories_are_left_out_of_the_fit(spark, data_root):
     error = model.predict(samples.where("split = 'validation'")).where(F.col("country") == even).agg(
         F.avg(F.abs(F.col("label") - F.col("prediction"))) * 70).first()[0]
     assert got[even]["unseen_mae_c"] == pytest.approx(error, rel=1e-6)
+
+
+def test_feature_sets_share_their_samples(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    rows = comparisons.feature_set_comparison(spark, data_dir, SETTINGS).collect()
+    assert [(r["feature_set"], r["width"]) for r in rows] == [
+        ("temperature", 2), ("geography", 7), ("demography", 8), ("economy", 10)]
+    months = panel.monthly_panel(spark, data_dir).dropna(
+        subset=[*panel.MODEL_REQUIRED, "gdp", "annual_co2_emissions"]).groupBy("split", "country").count().collect()
+    count = {s: sum(m["count"] - 1 for m in months if m["split"] == s) for s in ("train", "validation")}
+    for r in rows:
+        assert (r["train_samples"], r["validation_samples"]) == (count["train"], count["validation"])
+        assert 0 < r["mae_c"] <= r["rmse_c"]
+
+
+def test_backtests_score_the_years_after_each_cutoff(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = {r["cutoff"]: r for r in comparisons.rolling_origin_backtest(spark, data_dir, SETTINGS, (1700, 1990, 2010)).collect()}
+    samples = panel.one_step_dataset(spark, data_dir).toPandas()
+    year = samples["time"].map(lambda t: t.year)
+    assert set(got) == {1990, 2010}
+    for cutoff, end in ((1990, 2010), (2010, 9999)):
+        scored, r = samples[(year > cutoff) & (year <= end)], got[cutoff]
+        assert (r["train_samples"], r["test_samples"]) == ((year <= cutoff - 10).sum(), len(scored))
+        unchanged = [abs(y - x[0][7]) for x, y in zip(scored["features"], scored["label"])]
+        assert r["persistence_mae_c"] == pytest.approx(70 * np.mean(unchanged))
+        assert 0 < r["mae_c"] <= r["rmse_c"]
+
+
+def test_global_temperature_weighs_territories_by_area(spark, data_root, tmp_path):
+    data_dir, path = f"{data_root}/sf0.001", str(tmp_path / "model")
+    samples = panel.one_step_dataset(spark, data_dir)
+    model = fit_forecaster(samples, SETTINGS)
+    model.save(spark, path)
+    got = {r["time"]: r for r in forecasting.global_temperature_forecast(spark, data_dir, path).collect()}
+    frame = model.predict(samples).toPandas()
+    frame["area"] = [x[0][2] * 196_939_900 for x in frame["features"]]
+    frame = frame[frame["area"] > 0].groupby(["time", "country"])[["area", "label", "prediction"]].mean().reset_index()
+    assert set(got) == set(frame["time"])
+    for time, month in frame.groupby("time"):
+        r, w = got[time], month["area"]
+        assert r["territories"] == len(month) and r["area"] == pytest.approx(w.sum())
+        assert r["actual_c"] == pytest.approx(70 * np.average(month["label"], weights=w) - 30)
+        assert r["predicted_c"] == pytest.approx(70 * np.average(month["prediction"], weights=w) - 30)
+        assert abs(r["predicted_c"] - r["actual_c"]) <= r["territory_mae_c"] + 1e-9

@@ -5,13 +5,14 @@ import os
 import pytest
 
 from oracle import assert_same_rows, duckdb_result
-from panelcast.plans import climate, exports, gaps, indicators, panel, quality, series
+from panelcast.plans import climate, exports, gaps, indicators, panel, quality, releases, series
 from panelcast.streaming import deliveries
 
 JOBS = {
     series: ["manifest_ordinals", "series_quarantine", "series_ingest", "absolute_temperatures", "load_audit",
              "revision_diff", "orphan_series_files", "manifest_without_series", "series_coverage", "delivery_lateness",
              "panel_change_log"],
+    releases: ["series_releases"],
     indicators: ["gdp_long", "population_long", "yearly_indicators", "gdp_fill_min", "co2_key_conflicts",
                  "co2_cumulative", "emissions_rank_by_year", "top_emitters_share", "emissions_per_capita",
                  "population_density", "gdp_growth", "indicator_coverage", "cogroup_emissions_population",
