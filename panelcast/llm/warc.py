@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
+# An archive is full at either limit; it may exceed the bytes, compressed, by its first pages and one more.
 RECORDS_PER_ARCHIVE = 5_000
+BYTES_PER_ARCHIVE = 64 << 20
 # The dictionary of an archive is trained on the start of its first pages.
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 256
 SAMPLE_BYTES = 16 << 10
+HELD_BYTES = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD = ("archive string, page_id bigint, url string, record_type string, refers_to bigint, "
@@ -68,29 +71,50 @@ def _dictionary(pages: list[dict]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def _frames(date: str, records_per_archive: int):
-    """Turn pages into frames: a dictionary, then as many records as an archive holds, and so on."""
+def _first_pages(pages: Iterator[dict], most: int) -> list[dict]:
+    """The next pages, at most ``most`` and not many bytes."""
+    taken, held = [], 0
+    for page in islice(pages, most):
+        taken.append(page)
+        held += len(page["payload"])
+        if held >= HELD_BYTES:
+            break
+    return taken
+
+
+def _frames(date: str, records_per_archive: int, bytes_per_archive: int):
+    """Turn pages into frames: a dictionary, then as many records as an archive holds, and so on.
+
+    Files are cut by their number of rows, so an archive that is full by its
+    bytes gets empty rows for the records it lacks.
+    """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (row for batch in batches for small in range(0, batch.num_rows, 64)
                  for row in batch.slice(small, 64).to_pylist())
-        while sample := list(islice(pages, min(SAMPLE_PAGES, records_per_archive))):
+        while sample := _first_pages(pages, min(SAMPLE_PAGES, records_per_archive)):
             dictionary = _dictionary(sample)
             encoder = zstandard.ZstdCompressor(
                 level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
             out = [struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary]
-            for group in (sample, islice(pages, records_per_archive - len(sample))):
-                for page in group:
-                    out.append(encoder.compress(_record(page, date)))
-                    if len(out[-1]) > 1 << 20 or len(out) >= 256:
-                        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
-                        out = []
+            records = size = 0
+            while records < len(sample) or (records < records_per_archive and size < bytes_per_archive):
+                page = sample[records] if records < len(sample) else next(pages, None)
+                if page is None:
+                    break
+                out.append(encoder.compress(_record(page, date)))
+                records += 1
+                size += len(out[-1])
+                if len(out[-1]) > 1 << 20 or len(out) >= 256:
+                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
+                    out = []
+            out += [b""] * (records_per_archive - records)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
     return write
 
 
 def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, date: str = "1970-01-01T00:00:00Z",
-                   records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
+                   records_per_archive: int = RECORDS_PER_ARCHIVE, bytes_per_archive: int = BYTES_PER_ARCHIVE) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to archives in a new folder.
 
     Of equal payloads of at least ``smallest_revisit`` bytes, the page with the
@@ -107,7 +131,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0, date:
         "page_id", "url", "payload", "refers_to",
         F.coalesce(~F.col("page_id").eqNullSafe(F.col("refers_to")) & F.col("refers_to").isNotNull(),
                    F.lit(False)).alias("revisit"))
-    frames = chosen.mapInArrow(_frames(date, records_per_archive), "frame binary")
+    frames = chosen.mapInArrow(_frames(date, records_per_archive, bytes_per_archive), "frame binary")
     (frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME)
      .option("maxRecordsPerFile", records_per_archive + 1).text(path))
 
