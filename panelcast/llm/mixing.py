@@ -2,8 +2,12 @@
 
 The sizes of all documents are summed per source, targets follow from the
 sources' weights, and each document is taken ``floor(rate)`` times plus once
-more with the probability of the remaining fraction, decided by a hash of its id
-and text.  So the same document always gets the same number of copies.
+more with the probability of the remaining fraction.  A hash of its id and text
+decides that, so reruns agree.
+
+Left to themselves, such draws can take many long documents of a source or few.
+So the further copies are first dealt to the source's document sizes in turn, from
+the longest down, and the draws only choose among documents of equal size.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
+# Draws are counted in this many equal ranges to find the one below which a given number lie.
+DRAW_RANGES = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -49,6 +55,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                            F.least("most", F.col("weight") * F.col("level")).alias("target"))
 
 
+def _draw_limits(sized: DataFrame, seed: int) -> DataFrame:
+    """For each source ``key`` and ``size``: its target, whole copies, and the ``limit`` below which a draw adds one.
+
+    A source's documents are counted through from the longest to the shortest.
+    After every document, the further copies dealt so far are their expected
+    number, rounded from a starting point that the seed sets.
+    """
+    ranges = (sized.groupBy("key", "size", F.floor(F.col("uniform") * DRAW_RANGES).alias("range"))
+              .agg(F.count("*").alias("n")))
+    sources = ranges.groupBy(F.col("key").alias("source")).agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = source_targets(sources).withColumn("rate", rate)
+    start = F.shiftrightunsigned(F.xxhash64("source", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    through = Window.partitionBy("key").orderBy(F.col("size").desc())
+    fraction = F.col("rate") - F.floor("rate")
+
+    def dealt(documents: Column) -> Column:
+        return F.floor(documents * fraction + start)
+
+    sizes = (ranges.groupBy("key", "size").agg(F.sum("n").alias("documents"))
+             .withColumn("through", F.sum("documents").over(through))
+             .join(targets, F.col("key").eqNullSafe(F.col("source")))
+             .select(F.col("key").alias("of"), F.col("size").alias("long"), "source_size", "target",
+                     F.floor("rate").alias("whole"),
+                     (dealt(F.col("through")) - dealt(F.col("through") - F.col("documents"))).alias("more")))
+    lower = Window.partitionBy("key", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("more") - F.coalesce("lower", F.lit(0))
+    reached = (F.col("range") + F.least(F.lit(1.0), missing / F.col("n"))) / DRAW_RANGES
+    return (ranges.withColumn("lower", F.sum("n").over(lower))
+            .join(sizes, F.col("key").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")))
+            .groupBy("of", "long", "source_size", "target", "whole")
+            .agg(F.coalesce(F.max(F.when(missing > 0, reached)), F.lit(0.0)).alias("limit")))
+
+
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", seed: int = 29) -> DataFrame:
     """Decide how often each document enters the mix.
@@ -64,14 +104,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # Plain columns under names of their own: what the caller doesn't use isn't shuffled.
     sized = docs.select(*[F.col(f"`{c}`").alias(f"in_{i}") for i, c in enumerate(kept)],
                         docs[source_column].alias("key"), word_count(docs[text_column]).alias("size"),
-                        F.xxhash64(docs[id_column], docs[text_column], F.lit(seed)).alias("draw"))
-    sizes = sized.groupBy(F.col("key").alias("source")).agg(F.sum("size").alias("source_size"))
-    mixed = sized.join(source_targets(sizes), F.col("key").eqNullSafe(F.col("source")))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    copies = F.least(F.lit(MOST_COPIES), F.floor("rate") + (uniform < F.col("rate") - F.floor("rate")).cast("int"))
-    return (mixed.withColumn("rate", rate)
-            .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("int"))
+                        (F.shiftrightunsigned(F.xxhash64(docs[id_column], docs[text_column], F.lit(seed)), 11)
+                         / F.lit(float(1 << 53))).alias("uniform"))
+    mixed = sized.join(_draw_limits(sized.select("key", "size", "uniform"), seed),
+                       F.col("key").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")))
+    copies = F.least(F.lit(MOST_COPIES), F.col("whole") + (F.col("uniform") < F.col("limit")).cast("int"))
+    return (mixed.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.lit(0)).cast("int"))
             .select(*[F.col(f"in_{i}").alias(c) for i, c in enumerate(kept)],
                     "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
