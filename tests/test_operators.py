@@ -198,6 +198,25 @@ def test_lstm_gradient_matches_finite_differences(steps):
         assert grad[i] == pytest.approx(numeric, rel=1e-4, abs=1e-7)
 
 
+@pytest.mark.parametrize("steps", [1, 3])
+def test_weights_side_by_side_learn_like_weights_alone(steps):
+    rng, shape = np.random.default_rng(1), Shape(4, 5, steps)
+    theta = rng.normal(0, 0.3, (3, shape.count))
+    x, y = rng.random((3, 6, shape.width)), rng.random((3, 6))
+    loss, grad = mae_and_gradient(theta, x, y, shape)
+    for i in range(3):
+        alone, slope = mae_and_gradient(theta[i], x[i], y[i], shape)
+        assert loss[i] == pytest.approx(alone) and np.allclose(grad[i], slope)
+
+
+def test_minibatches_keep_every_row():
+    from panelcast.functions.lstm import MiniBatcher
+    batcher, rows = MiniBatcher(4, 2, lanes=3), np.arange(62, dtype=np.float32).reshape(31, 2)
+    got = [b for part in (rows[:17], rows[17:]) for b in batcher.feed(part, part[:, 0])] + list(batcher.flush())
+    assert [y.shape for _, y in got] == [(3, 4), (3, 4), (1, 4), (1, 3)]
+    assert np.array_equal(np.concatenate([x.reshape(-1, 2) for x, _ in got]), rows)
+
+
 def test_lstm_parameter_count():
     assert Shape(8, 50).count == 1401
     assert predict(init_params(Shape(8, 50), 0), np.zeros((3, 8)), Shape(8, 50)).tolist() == [0.0, 0.0, 0.0]
