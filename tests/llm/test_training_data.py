@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import quality, toxicity
+from panelcast.llm import quality, queries, toxicity
 from panelcast.llm.exact_text import exact_duplicate_texts, without_exact_duplicates
 from panelcast.llm.mixing import mix_sources, mixed_documents
 from panelcast.llm.near_text import near_duplicate_texts, without_near_duplicates
@@ -140,6 +140,16 @@ def test_large_pages_fill_archives_by_bytes(spark, tmp_path):
     assert got == {i: html.encode() for i, _, html in pages}
 
 
+def test_whole_documents_move_to_their_shards(spark, data_root, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda *args: dealt.append(shuffle_into_shards(*args)) or dealt[0])
+    queries.document_shards(spark, f"{data_root}/sf0.001")
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert dealt[0].drop("shard", "slot").exceptAll(documents).isEmpty() and dealt[0].count() == documents.count()
+    places = dealt[0].select("shard", F.spark_partition_id().alias("at")).distinct().collect()
+    assert len(places) == len({r["shard"] for r in places})
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(spark, docs):
     matrix = communication_matrix([5, 0, 9, 3], [6, 6, 5], seed=2)
     assert matrix.sum(axis=0).tolist() == [6, 6, 5] and matrix.sum(axis=1).tolist() == [5, 0, 9, 3]
