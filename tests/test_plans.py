@@ -34,3 +34,13 @@ def test_territory_windows_are_partitioned(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     text = _plan(climate.moving_average_check(spark, d))
     assert "Window" in text and "SinglePartition" not in text
+
+
+def test_series_rows_are_shuffled_once_for_the_panel(spark, data_root):
+    from panelcast.sources.tables import ClimateTables
+    tables = ClimateTables(spark, os.path.join(data_root, "sf0.001"))
+    current = series.current_series(tables.anomaly_series, tables.territory_manifest, with_deliveries=True)
+    for df in (current, panel.monthly_panel_of(tables)):
+        above, selection = _plan(df).split("max(struct(loaded_at", 1)
+        assert "Exchange" not in above
+        assert selection[:selection.index("anomaly_series.parquet")].count("Exchange") == 1
