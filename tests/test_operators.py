@@ -324,6 +324,16 @@ def test_split_sink_writes_one_folder_per_split(spark, tmp_path):
         assert rows(back.select("split", "country", "n"), "n") == [("train", "A", 1), ("train", "B", 2), ("test", "A", 3)]
 
 
+def test_split_sink_writes_rows_where_they_are(spark, tmp_path):
+    df = spark.range(30, numPartitions=3).selectExpr("'train' AS split", "'A' AS country", "-id AS n")
+    files.split_sink(df, str(tmp_path / "sets"), order_by=["country", "n"])
+    parts = sorted((tmp_path / "sets" / "split=train").glob("part-*.parquet"))
+    assert len(parts) == 3
+    for part in parts:
+        n = [r["n"] for r in spark.read.parquet(str(part)).collect()]
+        assert len(n) == 10 and n == sorted(n)
+
+
 def test_dense_rank_of_a_group_over_many_partitions(spark):
     from panelcast.operators.timeseries import dense_rank_within
     rows = [(None if i % 10 == 0 else i % 3 // 2, float(i * 7919 % 1500)) for i in range(4000)]
