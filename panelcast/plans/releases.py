@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import territory_of_file
 from panelcast.operators.cleaning import latest_per_key
 from panelcast.plans.series import CURRENT_SERIES_SQL_CTE, VERSION_ORDER, valid_rows
-from panelcast.session import (ensure_checkpoint_dir, file_names, fresh_work_dir, join_path, read_small_file,
-                               write_small_file)
+from panelcast.session import file_names, fresh_work_dir, join_path, read_small_file, write_small_file
 from panelcast.sources.tables import SERIES_VALUES, ClimateTables
 
 MONTH = ["country", "year", "month"]
@@ -42,57 +41,62 @@ def read_release(spark: SparkSession, path: str, release: int) -> DataFrame:
     return spark.read.parquet(join_path(path, entry["folder"]))
 
 
-def publish_releases(series: DataFrame, manifest: DataFrame, path: str) -> list[int]:
-    """Publish a release for every year in which rows of manifest territories were loaded; returns the years.
+def _history(series: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each month's newest row of every load year, and the ``next`` year that replaces it, stored once.
 
-    Each release merges the year's deliveries into the one before, so a year's
-    raw rows are merged once.
+    What a later year loads is newer than anything before, so a row belongs to the
+    releases from its own year until the next.  ``added`` and ``revised`` compare
+    it with the row that it replaces.
     """
     spark = series.sparkSession
-    ensure_checkpoint_dir(spark)
     counted = (valid_rows(series).withColumns({"country": territory_of_file("file_name"), "release": F.year("loaded_at")})
-               .join(manifest.select("country"), "country", "left_semi"))
-    newest = latest_per_key(counted, ["release", *MONTH], VERSION_ORDER, CARRIED).checkpoint()
+               .join(F.broadcast(manifest.select("country").distinct()), "country", "left_semi"))
+    newest = latest_per_key(counted, [*MONTH, "release"], VERSION_ORDER, CARRIED, deal_by=MONTH[:2])
+    of_month = Window.partitionBy(*MONTH).orderBy("release")
+    values = F.struct("monthly", "annual")
+    added = F.lag("release").over(of_month).isNull()
+    path = fresh_work_dir(spark, "release-history")
+    newest.withColumns({"next": F.lead("release").over(of_month), "added": added,
+                        "revised": ~added & ~values.eqNullSafe(F.lag(values).over(of_month))}).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_releases(series: DataFrame, manifest: DataFrame, path: str) -> list[int]:
+    """Publish a release for every year in which rows of manifest territories were loaded; returns the years."""
+    return _publish(_history(series, manifest), path)
+
+
+def _publish(history: DataFrame, path: str) -> list[int]:
+    spark = history.sparkSession
     # One row per load year reaches the driver; the sum of hashes does not depend on the order of rows.
     row_hash = F.xxhash64(*MONTH, *VERSION_ORDER, *CARRIED).cast("decimal(20,0)")
-    years = newest.groupBy("release").agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash")).orderBy("release").collect()
-    built_from, before = [], None
+    years = history.groupBy("release").agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash")).orderBy("release").collect()
+    built_from = []
     for year in years:
         release = year["release"]
         built_from.append([release, year["n"], str(year["hash"])])
         number, entry = _entry(spark, path, release)
         if entry.get("built_from") != built_from:
-            rows = newest.where(F.col("release") == release).drop("release")
-            if before is not None:
-                rows = latest_per_key(read_release(spark, path, before).unionByName(rows), MONTH, VERSION_ORDER, CARRIED)
+            rows = history.where((F.col("release") <= release) & (F.col("next").isNull() | (F.col("next") > release)))
             folder = join_path("data", f"{release}-{uuid.uuid4().hex}")
-            rows.write.parquet(join_path(path, folder))
+            rows.select(*MONTH, *VERSION_ORDER, *CARRIED).write.parquet(join_path(path, folder))
             write_small_file(spark, join_path(path, "releases", str(release), str(number + 1)),
                              json.dumps({"folder": folder, "built_from": built_from}))
-        before = release
     return [year["release"] for year in years]
 
 
 def series_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the yearly releases and count, for each, its rows and those it added and revised.
 
-    A month never leaves the series, so the release before is the previous one
-    that holds the month, and a month's history has one row per release.
+    A month never leaves the series, so a release has all rows added up to its year.
     """
     tables = ClimateTables(spark, data_dir)
     path = output_dir or fresh_work_dir(spark, "series-releases")
-    published = publish_releases(tables.anomaly_series, tables.territory_manifest, path)
-    columns = [*MONTH, "monthly", "annual"]
-    rows = spark.createDataFrame([], "release int, country string, year int, month int, monthly double, annual double")
-    for release in published:
-        rows = rows.unionByName(read_release(spark, path, release).select(F.lit(release).alias("release"), *columns))
-    history = Window.partitionBy(*MONTH).orderBy("release")
-    values = F.struct("monthly", "annual")
-    before = F.lag(values).over(history)
-    return (rows.select("release", before.isNull().alias("new"), (~values.eqNullSafe(before)).alias("changed"))
-            .groupBy("release")
-            .agg(F.count("*").alias("rows"), F.count_if("new").alias("added"),
-                 F.count_if(~F.col("new") & F.col("changed")).alias("revised")))
+    history = _history(tables.anomaly_series, tables.territory_manifest)
+    _publish(history, path)
+    # One row per load year.
+    counts = history.groupBy("release").agg(F.count_if("added").alias("added"), F.count_if("revised").alias("revised"))
+    return counts.select("release", F.sum("added").over(Window.orderBy("release")).alias("rows"), "added", "revised")
 
 
 SERIES_RELEASES_SQL = f"""

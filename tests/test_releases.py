@@ -66,6 +66,18 @@ def test_a_stopped_run_shows_only_whole_releases(spark, tmp_path, manifest, monk
     assert months(spark, path, 2025) == {1: 0.1, 2: 0.5, 3: 0.3}
 
 
+def test_a_release_is_not_merged_with_the_one_before(spark, tmp_path, manifest, monkeypatch):
+    path = str(tmp_path / "series")
+
+    def reread(*_):
+        raise AssertionError("an earlier release was read again")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(releases, "read_release", reread)
+        publish_releases(deliveries(spark, FIRST + SECOND), manifest, path)
+    assert months(spark, path, 2025) == {1: 0.1, 2: 0.5, 3: 0.3}
+
+
 def test_the_last_release_is_the_current_series(spark, data_root, tmp_path):
     data_dir, path = f"{data_root}/sf0.001", str(tmp_path / "series")
     last = max(r["release"] for r in releases.series_releases(spark, data_dir, path).collect())
