@@ -1,10 +1,12 @@
 """Comparisons of forecasters on small data, against NumPy where a result can be stated."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.forecast import TrainingSettings, fit_forecaster
+from panelcast.operators.forecast import ForecastModel, TrainingSettings, fit_forecaster
 from panelcast.operators.linear import fit_linear_by_key
 from panelcast.plans import comparisons, forecasting, panel, series
 
@@ -148,3 +150,15 @@ def test_global_temperature_weighs_territories_by_area(spark, data_root, tmp_pat
         assert r["actual_c"] == pytest.approx(70 * np.average(month["label"], weights=w) - 30)
         assert r["predicted_c"] == pytest.approx(70 * np.average(month["prediction"], weights=w) - 30)
         assert abs(r["predicted_c"] - r["actual_c"]) <= r["territory_mae_c"] + 1e-9
+
+
+def test_two_forecasters_are_fitted_at_a_time(spark, data_root, monkeypatch):
+    both = Barrier(2, timeout=60)
+
+    def fitted(samples, settings=None):
+        both.wait()
+        return ForecastModel(np.linspace(-0.5, 0.5, 1401), 8, 50)
+
+    monkeypatch.setattr(comparisons, "fit_forecaster", fitted)
+    rows = comparisons.annual_leakage_effect(spark, f"{data_root}/sf0.001").collect()
+    assert [r["variant"] for r in rows] == ["delivered", "trailing"]
