@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import territory_of_file
@@ -63,14 +64,18 @@ def _history(series: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def publish_releases(series: DataFrame, manifest: DataFrame, path: str) -> list[int]:
     """Publish a release for every year in which rows of manifest territories were loaded; returns the years."""
-    return _publish(_history(series, manifest), path)
+    return [year["release"] for year in _publish(_history(series, manifest), path)]
 
 
-def _publish(history: DataFrame, path: str) -> list[int]:
+def _publish(history: DataFrame, path: str) -> list[Row]:
+    """Publish the releases; returns the load years in order, each with the months it added and revised."""
     spark = history.sparkSession
     # One row per load year reaches the driver; the sum of hashes does not depend on the order of rows.
     row_hash = F.xxhash64(*MONTH, *VERSION_ORDER, *CARRIED).cast("decimal(20,0)")
-    years = history.groupBy("release").agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash")).orderBy("release").collect()
+    years = (history.groupBy("release")
+             .agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash"),
+                  F.count_if("added").alias("added"), F.count_if("revised").alias("revised"))
+             .orderBy("release").collect())
     built_from = []
     for year in years:
         release = year["release"]
@@ -82,7 +87,7 @@ def _publish(history: DataFrame, path: str) -> list[int]:
             rows.select(*MONTH, *VERSION_ORDER, *CARRIED).write.parquet(join_path(path, folder))
             write_small_file(spark, join_path(path, "releases", str(release), str(number + 1)),
                              json.dumps({"folder": folder, "built_from": built_from}))
-    return [year["release"] for year in years]
+    return years
 
 
 def series_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,11 +97,10 @@ def series_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = ClimateTables(spark, data_dir)
     path = output_dir or fresh_work_dir(spark, "series-releases")
-    history = _history(tables.anomaly_series, tables.territory_manifest)
-    _publish(history, path)
-    # One row per load year.
-    counts = history.groupBy("release").agg(F.count_if("added").alias("added"), F.count_if("revised").alias("revised"))
-    return counts.select("release", F.sum("added").over(Window.orderBy("release")).alias("rows"), "added", "revised")
+    years = _publish(_history(tables.anomaly_series, tables.territory_manifest), path)
+    rows = accumulate(year["added"] for year in years)
+    return spark.createDataFrame([(year["release"], n, year["added"], year["revised"]) for year, n in zip(years, rows)],
+                                 "release int, rows bigint, added bigint, revised bigint")
 
 
 SERIES_RELEASES_SQL = f"""

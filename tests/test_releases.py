@@ -84,3 +84,17 @@ def test_the_last_release_is_the_current_series(spark, data_root, tmp_path):
     columns = ["country", "year", "month", "monthly", "annual", "loaded_at"]
     assert (sorted(map(repr, read_release(spark, path, last).select(columns).collect()))
             == sorted(map(repr, series.series_ingest(spark, data_dir).select(columns).collect())))
+
+
+def test_counts_come_with_the_releases(spark, tmp_path):
+    # Made up for the test: a repeated row, a value that becomes null, one sent again unchanged, and rows that don't count.
+    rows = deliveries(spark, [*FIRST, (13, 9.0, 2023), (1, 0.1, 2025), (2, None, 2025), (3, 0.3, 2025)])
+    stray = spark.createDataFrame([(None, 2000, 1, 9.0, None, None, None, None, dt.datetime(2024, 5, 1)),
+                                   ("Alba.csv", None, 1, 9.0, None, None, None, None, dt.datetime(2024, 5, 1))], rows.schema)
+    rows.union(stray).write.parquet(str(tmp_path / "anomaly_series.parquet"))
+    spark.createDataFrame([(1, "Alba", None, 9.5, None), (2, "Bodo", None, None, None)],
+                          SCHEMAS["territory_manifest"]).write.parquet(str(tmp_path / "territory_manifest.parquet"))
+    counts = releases.series_releases(spark, str(tmp_path), str(tmp_path / "series"))
+    assert sorted(map(tuple, counts.collect())) == [(2023, 2, 2, 0), (2025, 3, 1, 1)]
+    # Nothing is left to compute from the history.
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
